@@ -32,6 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session for local runs; on a cluster use the one the platform provides."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
