@@ -79,7 +79,8 @@ g AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY ms
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
 SELECT user_id, make_timestamp(min(ms) * 1000) AS start,
        make_timestamp((max(ms) + 1800000) * 1000) AS "end", count(*) AS events,
-       list_sort(list(DISTINCT event_type) FILTER (WHERE event_type IS NOT NULL)) AS event_types
+       coalesce(list_sort(list(DISTINCT event_type) FILTER (WHERE event_type IS NOT NULL)),
+                []::VARCHAR[]) AS event_types
 FROM g GROUP BY user_id, sid
 """
 
@@ -103,10 +104,17 @@ def backfill_resume_table(spark: SparkSession, data_dir: str,
 BACKFILL_RESUME_SQL = """
 WITH r AS (SELECT event_id, ts, 'bucket-' || CAST(user_id AS VARCHAR) AS bucket,
                   CAST(round(value * 100) AS BIGINT) AS cents FROM events),
-s AS (SELECT event_id, ts, bucket, cents, count(*) OVER w AS count, min(cents) OVER w AS min,
-             max(cents) OVER w AS max
-      FROM r WINDOW w AS (PARTITION BY bucket ORDER BY event_id
-                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
-SELECT event_id, bucket, cents, count, min, max FROM s
-WHERE NOT (ts < TIMESTAMP '2024-01-21 00:00:00') OR ts IS NULL
+h AS (SELECT bucket, count(*) AS n, min(cents) AS mn, max(cents) AS mx FROM r
+      WHERE ts < TIMESTAMP '2024-01-21 00:00:00' GROUP BY bucket),
+l AS (SELECT * FROM r WHERE NOT (ts < TIMESTAMP '2024-01-21 00:00:00') OR ts IS NULL),
+run AS (SELECT event_id, bucket, cents, count(*) OVER w AS n, min(cents) OVER w AS mn,
+               max(cents) OVER w AS mx
+        FROM l WINDOW w AS (PARTITION BY bucket ORDER BY event_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT run.event_id, run.bucket, run.cents, CAST(coalesce(h.n, 0) + run.n AS BIGINT) AS count,
+       CASE WHEN h.mn IS NULL THEN run.mn WHEN run.mn IS NULL THEN h.mn
+            ELSE least(h.mn, run.mn) END AS min,
+       CASE WHEN h.mx IS NULL THEN run.mx WHEN run.mx IS NULL THEN h.mx
+            ELSE greatest(h.mx, run.mx) END AS max
+FROM run LEFT JOIN h ON run.bucket IS NOT DISTINCT FROM h.bucket
 """

@@ -67,7 +67,7 @@ def replay_dedupe_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPLAY_DEDUPE_SQL = """
-SELECT split_idx, seq, arg_max(number, (attempt, read_at)) AS number,
+SELECT split_idx, seq, arg_max_null(number, (attempt, read_at)) AS number,
        min(attempt) AS first_attempt, max(attempt) AS last_attempt, count(*) AS reads,
        coalesce(min(number) <> max(number), false) AS conflicting
 FROM split_reads GROUP BY split_idx, seq
@@ -83,7 +83,8 @@ CHECKPOINT_POSITIONS_SQL = """
 SELECT split_idx, arg_max(checkpoint_id, (completed_at, position, checkpoint_id)) AS checkpoint_id,
        arg_max(position, (completed_at, position, checkpoint_id)) AS position,
        timezone('UTC', arg_max(completed_at, (completed_at, position, checkpoint_id))) AS completed_at
-FROM split_checkpoints WHERE status = 'completed' GROUP BY split_idx
+FROM split_checkpoints WHERE status = 'completed' AND completed_at IS NOT NULL
+GROUP BY split_idx
 """
 
 
@@ -118,7 +119,7 @@ def replay_key_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _RECORDS_SQL = """
-WITH rec AS (SELECT split_idx, seq, arg_max(number, (attempt, read_at)) AS number
+WITH rec AS (SELECT split_idx, seq, arg_max_null(number, (attempt, read_at)) AS number
              FROM split_reads GROUP BY split_idx, seq)
 """
 REPLAY_KEY_STATS_SQL = _RECORDS_SQL + """
