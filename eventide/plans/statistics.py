@@ -289,6 +289,14 @@ FROM v GROUP BY source, bucket
 """
 
 
+def generated_table(spark: SparkSession, data_dir: str, n: int = DEFAULT_ROWS,
+                    seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generated stand-in events ``seq, bucket, random`` typed like ``bucket_events``."""
+    schema = _events(spark, data_dir).schema
+    return generate_table(spark, n, seed).select(
+        *[F.col(c).cast(schema[c].dataType) for c in ("seq", "bucket", "random")])
+
+
 def generated_statistics(spark: SparkSession, data_dir: str, n: int = DEFAULT_ROWS,
                          seed: int = DEFAULT_SEED, out: str | None = None) -> DataFrame:
     """The bounded job on generated input: per-key statistics saved as a snapshot.
@@ -296,9 +304,7 @@ def generated_statistics(spark: SparkSession, data_dir: str, n: int = DEFAULT_RO
     The generated rows take the column types of ``bucket_events``; nothing
     per event is emitted, only the snapshot table is written.
     """
-    schema = _events(spark, data_dir).schema
-    rows = generate_table(spark, n, seed).select(
-        *[F.col(c).cast(schema[c].dataType) for c in ("seq", "bucket", "random")])
+    rows = generated_table(spark, data_dir, n, seed)
     out = out or scratch_path(spark, "generated-snapshot")
     stats.keyed_stats(rows).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
