@@ -6,70 +6,126 @@ session, so windows ``[first, last + gap)`` that only touch stay apart. With
 ``merge_touching=True`` a new session starts only when the gap exceeds
 ``gap`` (Spark's ``session_window`` rule).
 
-The work is two running scans on the instant axis (see
-:mod:`eventide.operators.scan`): the latest earlier instant of the key, which
-marks session starts, then the latest start at or before each event, which
-names its session. Neither puts a whole key in one task, unlike
-``session_window``, whose merge step sorts each key in one task.
+The instant axis is cut into chunks (see :mod:`eventide.operators.scan`) and
+only one shuffle moves the events themselves:
+
+1. Per ``(key, chunk)`` the last instant (map-side aggregate); a window over
+   these small rows gives each chunk the last instant of the chunks before it.
+2. One window over ``(key, chunk)``, with that carry-in row in front, marks
+   session starts and gives each event the latest start of its chunk at or
+   before it (null when its session began in an earlier chunk).
+3. Events are aggregated to one partial row per session piece; pieces without
+   a start of their own inherit the latest start of earlier chunks (again a
+   window over one row per ``(key, chunk)``) and are merged per session.
+
+A key holding a large share of all events is spread over as many tasks as it
+has chunks, unlike ``session_window``, whose merge step sorts a key in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.keys import epoch_millis
+from eventide.functions.keys import epoch_millis, floor_div
 from eventide.operators import scan
-from eventide.operators.scan import Measure
+
+# Aggregate kinds and how a session's pieces are combined.
+KINDS = ("count", "min", "max", "values", "distinct_values")
 
 
-def session_starts(df: DataFrame, keys: list[str], ms: str, gap_ms: int, *,
-                   merge_touching: bool = False,
-                   rows_per_chunk: int = scan.ROWS_PER_CHUNK) -> DataFrame:
-    """Add ``session_start`` (epoch ms) to each row; ``ms`` is its instant in epoch ms."""
-    width = scan.chunk_width(df, ms, rows_per_chunk)
-    prev = scan.running(df, keys, ms, [Measure("__prev", "max", ms)], frame="exclusive",
-                        width=width)
-    gap = F.col(ms) - F.col("__prev")
-    starts = prev.withColumn(
-        "__start_at", F.when(F.col("__prev").isNull() | (gap > gap_ms if merge_touching
-                                                         else gap >= gap_ms), F.col(ms)))
-    named = scan.running(starts, keys, ms, [Measure("session_start", "max", "__start_at")],
-                         frame="inclusive", width=width)
-    return named.drop("__prev", "__start_at")
+def _partial(kind: str, value: str | None) -> Column:
+    if kind == "count":
+        return F.count(F.lit(1))
+    if kind == "min":
+        return F.min(value)
+    if kind == "max":
+        return F.max(value)
+    if kind == "values":
+        return F.collect_list(value)
+    return F.collect_set(value)
+
+
+def _merge(kind: str, c: str) -> Column:
+    if kind == "count":
+        return F.sum(c).cast("long")
+    if kind == "min":
+        return F.min(c)
+    if kind == "max":
+        return F.max(c)
+    if kind == "values":
+        return F.sort_array(F.flatten(F.collect_list(c)))
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(c))))
 
 
 def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int = 50, *,
-               aggregates: dict[str, Column] | None = None, merge_touching: bool = False,
+               aggregates: dict[str, tuple[str, str | None]] | None = None,
+               merge_touching: bool = False,
                rows_per_chunk: int = scan.ROWS_PER_CHUNK) -> DataFrame:
-    """One row per session: ``key, start, end`` and the given ``aggregates``.
+    """One row per session: ``key, start, end`` and the requested aggregates.
 
     ``ts`` is truncated to whole milliseconds; rows with a null ``ts`` are left
-    out. ``aggregates`` maps output names to aggregate expressions over the
-    input columns (default: ``count`` of events). ``end`` is the last instant
-    plus the gap.
+    out. ``aggregates`` maps output names to ``(kind, column)`` with kind one of
+    ``count`` (events), ``min``, ``max``, ``values`` (non-null values sorted,
+    duplicates kept) or ``distinct_values`` (sorted, distinct); default is
+    ``{"count": ("count", None)}``. ``end`` is the last instant plus the gap.
     """
+    aggregates = aggregates or {"count": ("count", None)}
+    for kind, _ in aggregates.values():
+        if kind not in KINDS:
+            raise ValueError(f"unknown session aggregate {kind!r}")
     k = F.col(key) if isinstance(key, str) else key
     t = F.col(ts) if isinstance(ts, str) else ts
-    aggregates = aggregates or {"count": F.count(F.lit(1))}
-    rows = (df.withColumn("__key", k).withColumn("__ms", epoch_millis(t))
+    values = sorted({c for _, c in aggregates.values() if c})
+    rows = (df.select(k.alias("__key"), epoch_millis(t).alias("__ms"), *values)
             .where(F.col("__ms").isNotNull()))
-    named = session_starts(rows, ["__key"], "__ms", gap_ms, merge_touching=merge_touching,
-                           rows_per_chunk=rows_per_chunk)
-    out = named.groupBy("__key", "session_start").agg(
-        F.max("__ms").alias("__last"), *[c.alias(n) for n, c in aggregates.items()])
+    width = scan.chunk_width(rows, "__ms", rows_per_chunk)
+    rows = rows.withColumn("__chunk", floor_div("__ms", width))
+
+    earlier = (Window.partitionBy("__key").orderBy("__chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    last_before = (rows.groupBy("__key", "__chunk").agg(F.max("__ms").alias("__last"))
+                   .select("__key", "__chunk",
+                           F.max("__last").over(earlier).alias("__v"),
+                           (F.col("__chunk") * width - F.lit(1)).alias("__ms"),
+                           F.lit(True).alias("__carry")))
+    both = (rows.withColumn("__v", F.col("__ms")).withColumn("__carry", F.lit(False))
+            .unionByName(last_before, allowMissingColumns=True))
+
+    within = Window.partitionBy("__key", "__chunk").orderBy("__ms")
+    prev = F.max("__v").over(within.rangeBetween(Window.unboundedPreceding, -1))
+    marked = both.withColumn("__prev", prev).where(~F.col("__carry"))
+    gap = F.col("__ms") - F.col("__prev")
+    starts_here = F.col("__prev").isNull() | ((gap > gap_ms) if merge_touching else (gap >= gap_ms))
+    marked = marked.withColumn("__start_at", F.when(starts_here, F.col("__ms")))
+    marked = marked.withColumn(
+        "__local", F.max("__start_at").over(within.rangeBetween(Window.unboundedPreceding, 0)))
+
+    pieces = marked.groupBy("__key", "__chunk", "__local").agg(
+        F.max("__ms").alias("__last"),
+        *[_partial(kind, c).alias(f"__p_{name}") for name, (kind, c) in aggregates.items()])
+    inherited = (pieces.groupBy("__key", "__chunk").agg(F.max("__local").alias("__s"))
+                 .select(F.col("__key").alias("__ikey"), F.col("__chunk").alias("__ichunk"),
+                         F.max("__s").over(earlier.partitionBy("__key")).alias("__inherited")))
+    open_pieces = pieces.where(F.col("__local").isNull())
+    resolved = (open_pieces.join(
+        inherited, F.col("__key").eqNullSafe(F.col("__ikey"))
+        & (F.col("__chunk") == F.col("__ichunk")), "left")
+        .withColumn("__session", F.col("__inherited"))
+        .drop("__ikey", "__ichunk", "__inherited")
+        .unionByName(pieces.where(F.col("__local").isNotNull())
+                     .withColumn("__session", F.col("__local"))))
+
+    out = resolved.groupBy("__key", "__session").agg(
+        F.max("__last").alias("__last"),
+        *[_merge(kind, f"__p_{name}").alias(name) for name, (kind, _) in aggregates.items()])
     return out.select(
         F.col("__key").alias("key"),
-        F.timestamp_millis("session_start").alias("start"),
+        F.timestamp_millis("__session").alias("start"),
         F.timestamp_millis(F.col("__last") + F.lit(gap_ms)).alias("end"),
         *aggregates.keys())
 
 
-def sorted_values(value: str) -> Column:
-    """Aggregate: the non-null values sorted ascending, duplicates kept."""
-    return F.sort_array(F.collect_list(value))
-
-
 def session_window_groups(df: DataFrame, key: str, ts: str, gap_ms: int = 50, *,
                           merge_touching: bool = False,
                           aggregates: dict[str, Column] | None = None) -> DataFrame:
@@ -77,6 +133,7 @@ def session_window_groups(df: DataFrame, key: str, ts: str, gap_ms: int = 50, *,
 
     The strict rule is obtained by shrinking the gap by one microsecond, so
     windows that only touch do not overlap, and adding it back to ``end``.
+    ``aggregates`` maps output names to aggregate columns.
     """
     aggregates = aggregates or {"count": F.count(F.lit(1))}
     shrink = 0 if merge_touching else 1

@@ -64,8 +64,7 @@ def sessions_table(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP
     events = read_events(spark, data_dir)
     out = sessions.sessionize(
         events, "user_id", "ts", gap_ms,
-        aggregates={"events": F.count(F.lit(1)),
-                    "event_types": F.sort_array(F.collect_set("event_type"))})
+        aggregates={"events": ("count", None), "event_types": ("distinct_values", "event_type")})
     return out.withColumnRenamed("key", "user_id")
 
 

@@ -141,9 +141,13 @@ def replay_job(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     line is present exactly once however often the job is restarted.
     """
     out = out or scratch_path(spark, "replay")
-    records = replay.replay_records(_reads(spark, data_dir))
+    replay.replay_records(_reads(spark, data_dir)).write.mode("overwrite") \
+        .parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
     records.where(F.col("number").isNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     keyed = replay.keyed_records(records)
+    keyed.write.mode("overwrite").parquet(f"{out}/keyed")
+    keyed = spark.read.parquet(f"{out}/keyed")
     write_lines(keyed, f"{out}/lines")
     return keyed
 

@@ -88,7 +88,7 @@ def _bucket_sessions(spark, data_dir, aggregates, merge_touching=False):
 
 
 def _value_aggregates():
-    return {"count": F.count(F.lit(1)), "values": sessions.sorted_values("random")}
+    return {"count": ("count", None), "values": ("values", "random")}
 
 
 def sessionize_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +103,8 @@ def sessionize_touching_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, min and max per 50 ms session, without collecting the values."""
-    return _bucket_sessions(spark, data_dir, {"count": F.count(F.lit(1)),
-                                              "min": F.min("random"), "max": F.max("random")})
+    return _bucket_sessions(spark, data_dir, {"count": ("count", None), "min": ("min", "random"),
+                                              "max": ("max", "random")})
 
 
 def _sessions_sql(op: str, aggs: str) -> str:
@@ -134,7 +134,7 @@ def tick_sessions(ticks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions of keyed ticks: ``key, start, end, values, line``."""
     keyed = keyed_ticks(ticks)
     out = sessions.sessionize(keyed, "key", F.timestamp_millis("ms"), gap_ms,
-                              aggregates={"values": F.collect_list("value")})
+                              aggregates={"values": ("values", "value")})
     return out.withColumn("line", session_line("key", "values"))
 
 
@@ -147,11 +147,14 @@ def session_job(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """The session job: sessions redistributed by key, one text line per session.
 
     Sessions are complete when written (a batch run sees all ticks). The
-    lines go to a folder of text files; the sessions are returned.
+    sessions are saved as a table and their lines, rendered once, go to a
+    folder of text files; the saved sessions are returned.
     """
-    result = session_job_table(spark, data_dir).repartition("key")
-    out = out or scratch_path(spark, "session-lines")
-    result.select("line").write.mode("overwrite").text(out)
+    out = out or scratch_path(spark, "session-job")
+    session_job_table(spark, data_dir).repartition("key") \
+        .write.mode("overwrite").parquet(f"{out}/sessions")
+    result = spark.read.parquet(f"{out}/sessions")
+    result.select("line").write.mode("overwrite").text(f"{out}/lines")
     return result
 
 

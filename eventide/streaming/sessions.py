@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.keys import prefixed_key, truncate_millis
-from eventide.operators.sessions import session_window_groups, sorted_values
+from eventide.operators.sessions import session_window_groups
 
 
 def stream_sessions(stream: DataFrame, *, key: Column | None = None, ts: str = "event_ts",
@@ -26,4 +26,4 @@ def stream_sessions(stream: DataFrame, *, key: Column | None = None, ts: str = "
             .withWatermark("__t", f"{int(delay_ms)} milliseconds"))
     return session_window_groups(rows, "key", "__t", gap_ms, merge_touching=merge_touching,
                                  aggregates={"count": F.count(F.lit(1)),
-                                             "values": sorted_values(value)})
+                                             "values": F.sort_array(F.collect_list(value))})

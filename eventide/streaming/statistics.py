@@ -19,7 +19,7 @@ from eventide.operators import snapshot as snap
 from eventide.operators import stats
 from eventide.operators.lines import statistics_line
 from eventide.operators.validate import dedupe_by, quarantined_rows, valid_rows
-from eventide.streaming.batches import previous_state, write_batch
+from eventide.streaming.batches import batch_path, previous_state, write_batch
 
 CHECKPOINT_INTERVAL = "10 seconds"
 STATE_COLUMNS = ["bucket", "count", "min", "max", "cut_seq"]
@@ -61,7 +61,8 @@ def live_batch(batch: DataFrame, batch_id: int, out: str, *, initial: Callable[[
             nxt = _all_rows_state(state, batch)
         rows = rows.select("seq", "bucket", "random", "count", "min", "max")
         write_batch(rows, f"{out}/rows", batch_id)
-        write_batch(rows.select(statistics_line().alias("value")), f"{out}/lines", batch_id,
+        written = spark.read.parquet(batch_path(f"{out}/rows", batch_id))
+        write_batch(written.select(statistics_line().alias("value")), f"{out}/lines", batch_id,
                     fmt="text")
         write_batch(nxt.select(*STATE_COLUMNS), f"{out}/state", batch_id)
         if after_write is not None:

@@ -51,9 +51,9 @@ def test_thousand_ticks(spark):
     ticks = periodic_ticks(spark, 1704067200000, 10, 1000)
     keyed = ticks.select(instant_hash_key(epoch_millis("ts")).alias("key"), "ts")
     strict = sessions.sessionize(keyed, "key", "ts", 50,
-                                 aggregates={"n": F.count(F.lit(1))}).collect()
+                                 aggregates={"n": ("count", None)}).collect()
     touching = sessions.sessionize(keyed, "key", "ts", 50, merge_touching=True,
-                                   aggregates={"n": F.count(F.lit(1))}).collect()
+                                   aggregates={"n": ("count", None)}).collect()
     assert len({r["key"] for r in strict}) == 5
     assert (len(strict), max(r["n"] for r in strict)) == (473, 4)
     assert (len(touching), max(r["n"] for r in touching)) == (150, 28)
@@ -94,3 +94,15 @@ def test_session_sizes_sum_to_distinct_ticks(spark, small_dir):
     total = sizes.select(F.sum(F.col("size") * F.col("sessions"))).first()[0]
     ticks = spark.read.parquet(f"{small_dir}/ticks.parquet").select("tick_id").distinct().count()
     assert total == ticks
+
+
+@pytest.mark.parametrize("merge_touching,op", [(False, ">="), (True, ">")])
+def test_sessions_spanning_many_chunks(spark, odd_dir, merge_touching, op):
+    # Tiny chunks: most sessions of the hot key cross chunk borders.
+    events = spark.read.parquet(f"{odd_dir}/bucket_events.parquet")
+    out = sessions.sessionize(events, F.concat(F.lit("bucket-"), F.col("bucket").cast("string")),
+                              "event_ts", 50, merge_touching=merge_touching, rows_per_chunk=40,
+                              aggregates={"count": ("count", None), "values": ("values", "random")})
+    out = out.withColumnRenamed("key", "bucket")
+    sql = plans._sessions_sql(op, plans._VALUES)
+    assert_matches_sql(out, odd_dir, sql)
