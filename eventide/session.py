@@ -44,9 +44,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write their stream checkpoints and output tables below it so that a
     lost executor or a restarted driver finds them again. The setting belongs
-    to the cluster; it is an error to run a job that needs it without one.
+    to the cluster. Where it is unset, the folder given to
+    ``SparkContext.setCheckpointDir`` is used; without either, jobs that need
+    a shared folder fail.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")

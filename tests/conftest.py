@@ -10,8 +10,8 @@ from eventide import build_session
 def spark():
     spark = build_session("local[4]", shuffle_partitions=4, app_name="eventide-tests")
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eventide-tests-"))
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-tests-"))
     yield spark
 
 
