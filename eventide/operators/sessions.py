@@ -104,17 +104,22 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
     pieces = marked.groupBy("__key", "__chunk", "__local").agg(
         F.max("__ms").alias("__last"),
         *[_partial(kind, c).alias(f"__p_{name}") for name, (kind, c) in aggregates.items()])
-    inherited = (pieces.groupBy("__key", "__chunk").agg(F.max("__local").alias("__s"))
-                 .select(F.col("__key").alias("__ikey"), F.col("__chunk").alias("__ichunk"),
-                         F.max("__s").over(earlier.partitionBy("__key")).alias("__inherited")))
-    open_pieces = pieces.where(F.col("__local").isNull())
-    resolved = (open_pieces.join(
-        inherited, F.col("__key").eqNullSafe(F.col("__ikey"))
-        & (F.col("__chunk") == F.col("__ichunk")), "left")
-        .withColumn("__session", F.col("__inherited"))
-        .drop("__ikey", "__ichunk", "__inherited")
-        .unionByName(pieces.where(F.col("__local").isNotNull())
-                     .withColumn("__session", F.col("__local"))))
+    # The latest start of each chunk, on every piece of the chunk (the pieces
+    # are already partitioned by key and chunk, so this adds no shuffle).
+    pieces = pieces.withColumn(
+        "__chunk_start", F.max("__local").over(Window.partitionBy("__key", "__chunk")))
+    # Only a chunk's open piece (its session began earlier) and its last closed
+    # piece take part in handing starts across chunks: at most two rows per
+    # (key, chunk), so a hot key's window stays as small as its chunk count.
+    # Both branches keep every column of the pieces, so they share one shuffle.
+    edge = F.col("__local").isNull() | (F.col("__local") == F.col("__chunk_start"))
+    earlier_chunks = (Window.partitionBy("__key").orderBy("__chunk")
+                      .rangeBetween(Window.unboundedPreceding, -1))
+    resolved = (pieces.where(edge)
+                .withColumn("__session", F.coalesce(
+                    F.col("__local"), F.max("__chunk_start").over(earlier_chunks)))
+                .unionByName(pieces.where(~edge).withColumn("__session", F.col("__local")))
+                .drop("__chunk_start"))
 
     out = resolved.groupBy("__key", "__session").agg(
         F.max("__last").alias("__last"),
