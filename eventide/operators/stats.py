@@ -46,6 +46,28 @@ def keyed_stats(df: DataFrame, bucket: str = "bucket", value: str = "random", *,
             .agg(F.count(F.lit(1)).alias("count"), F.min(v).alias("min"), top.alias("max")))
 
 
+def group_values(df: DataFrame, bucket: str = "bucket", value: str = "random", *,
+                 prefix: str = "bucket-") -> DataFrame:
+    """Each key's non-null values as one sorted list, duplicates kept.
+
+    Rows are first counted per ``(key, value)``: that shuffle is hashed on both
+    columns, so a hot key is spread over many tasks and repeats of a value
+    travel as one row. What one task then collects per key is bounded by the
+    number of distinct values rather than by the key's row count; the counts
+    become repeats again only in the key's output row. A key whose values are
+    all null gets an empty list.
+    """
+    v = F.col(value)
+    counted = (df.groupBy(prefixed_key(bucket, prefix).alias("bucket"), v.alias("__v"))
+               .agg(F.count(F.lit(1)).alias("__n")))
+    pairs = F.sort_array(F.collect_list(
+        F.when(F.col("__v").isNotNull(), F.struct("__v", F.col("__n").cast("int").alias("__n")))))
+    return counted.groupBy("bucket").agg(pairs.alias("__pairs")).select(
+        "bucket",
+        F.flatten(F.transform("__pairs", lambda p: F.array_repeat(p["__v"], p["__n"])))
+        .alias("values"))
+
+
 def running_stats(df: DataFrame, bucket: str = "bucket", value: str = "random", *,
                   order: str = "seq", max_mode: str = "true", prefix: str = "bucket-",
                   seed: DataFrame | None = None, rows_per_chunk: int = scan.ROWS_PER_CHUNK,

@@ -92,12 +92,11 @@ def group_values_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's non-null values, sorted, duplicates kept.
 
     The list of a key is one row by definition, so a hot key's list is as long
-    as the key; partial lists are still built map-side before the shuffle.
-    For keys too hot to collect, use the session or keyed statistics instead.
+    as the key; it is built from per-value counts (see
+    :func:`eventide.operators.stats.group_values`). For keys too hot to hold
+    in one row, use the session or keyed statistics instead.
     """
-    events = _events(spark, data_dir)
-    return events.groupBy(prefixed_key("bucket").alias("bucket")).agg(
-        F.sort_array(F.collect_list("random")).alias("values"))
+    return stats.group_values(_events(spark, data_dir))
 
 
 GROUP_VALUES_SQL = """

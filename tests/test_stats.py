@@ -35,6 +35,18 @@ def test_keyed_stats_latest_is_last_value(events):
     assert stats.keyed_stats(events).where("bucket = 'bucket-0'").first()["max"] == 9
 
 
+def test_group_values_keeps_repeats_and_empty_lists(spark):
+    rows = [(0, 3), (0, 3), (0, None), (0, 1), (1, None), (None, 7), (None, 7), (2, 5)]
+    rows += [(2, i % 4) for i in range(200)]
+    df = spark.createDataFrame(rows, "bucket long, random long")
+    got = {r["bucket"]: r["values"] for r in stats.group_values(df).collect()}
+    want = {}
+    for b, v in rows:
+        want.setdefault(None if b is None else f"bucket-{b}", []).extend([] if v is None else [v])
+    assert got == {k: sorted(v) for k, v in want.items()}
+    assert got["bucket-1"] == []
+
+
 def test_resume_equals_full_run_after_the_cut(spark, events):
     history = events.where("seq < 5")
     snapshot = stats.keyed_stats(history).withColumn("cut_seq", F.lit(5).cast("long"))
