@@ -66,9 +66,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+# Files one micro-batch reads at most. A stream started on a large backlog
+# (or run with an availableNow trigger) then works through it in bounded
+# batches instead of one batch holding the whole folder.
+FILES_PER_TRIGGER = 1000
+
+
 def read_stream(spark: SparkSession, path: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder (or file) of parquet as a stream with the declared schema."""
+                max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """Read a folder (or file) of parquet as a stream with the declared schema.
+
+    Each micro-batch reads at most ``max_files_per_trigger`` files (``None``
+    reads all that are available).
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
