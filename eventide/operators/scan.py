@@ -104,6 +104,12 @@ def running(df: DataFrame, keys: list[str], order: str, measures: list[Measure],
     count seed is a row count). Keys only in ``seed`` produce no rows.
     ``order`` must be an integral column without nulls; null keys form one
     group. A count over no rows is 0, the other measures are null.
+
+    ``width`` fixes the chunk width; by default it is :func:`chunk_width` of
+    ``df``. Where ``df`` comes out of a shuffle (deduplicated rows, say), pass
+    the width of the input before it: the width's row count would otherwise
+    run that shuffle again, and a copy-inclusive count only makes chunks a
+    little smaller.
     """
     if frame not in ("rows", "inclusive", "exclusive"):
         raise ValueError(f"unknown frame {frame!r}")

@@ -15,8 +15,8 @@ only one shuffle moves the events themselves:
    session starts and gives each event the latest start of its chunk at or
    before it (null when its session began in an earlier chunk).
 3. Events are aggregated to one partial row per session piece; pieces without
-   a start of their own inherit the latest start of earlier chunks (again a
-   window over one row per ``(key, chunk)``) and are merged per session.
+   a start of their own inherit the latest start of earlier chunks (a window
+   over at most two pieces per ``(key, chunk)``) and are merged per session.
 
 A key holding a large share of all events is spread over as many tasks as it
 has chunks, unlike ``session_window``, whose merge step sorts a key in one task.
@@ -61,7 +61,8 @@ def _merge(kind: str, c: str) -> Column:
 def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int = 50, *,
                aggregates: dict[str, tuple[str, str | None]] | None = None,
                merge_touching: bool = False,
-               rows_per_chunk: int = scan.ROWS_PER_CHUNK) -> DataFrame:
+               rows_per_chunk: int = scan.ROWS_PER_CHUNK,
+               width: Column | int | None = None) -> DataFrame:
     """One row per session: ``key, start, end`` and the requested aggregates.
 
     ``ts`` is truncated to whole milliseconds; rows with a null ``ts`` are left
@@ -69,6 +70,11 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
     ``count`` (events), ``min``, ``max``, ``values`` (non-null values sorted,
     duplicates kept) or ``distinct_values`` (sorted, distinct); default is
     ``{"count": ("count", None)}``. ``end`` is the last instant plus the gap.
+
+    ``width`` is the chunk width in milliseconds; by default it is derived from
+    ``df``. Where ``df`` comes out of a shuffle (deduplicated rows, say), pass
+    :func:`eventide.operators.scan.chunk_width` of the input before it, so the
+    width's row count does not run that shuffle again.
     """
     aggregates = aggregates or {"count": ("count", None)}
     for kind, _ in aggregates.values():
@@ -79,7 +85,10 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
     values = sorted({c for _, c in aggregates.values() if c})
     rows = (df.select(k.alias("__key"), epoch_millis(t).alias("__ms"), *values)
             .where(F.col("__ms").isNotNull()))
-    width = scan.chunk_width(rows, "__ms", rows_per_chunk)
+    if width is None:
+        width = scan.chunk_width(rows, "__ms", rows_per_chunk)
+    elif not isinstance(width, Column):
+        width = F.lit(int(width))
     rows = rows.withColumn("__chunk", floor_div("__ms", width))
 
     earlier = (Window.partitionBy("__key").orderBy("__chunk")

@@ -6,7 +6,7 @@ tick carrying the value 1; a session's line is ``Output: KV{key, [1, 1]}``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.keys import epoch_millis, instant_hash_key, prefixed_key, \
@@ -130,17 +130,25 @@ SESSIONIZE_TOUCHING_SQL = _sessions_sql(">", _VALUES)
 SESSION_STATS_SQL = _sessions_sql(">=", "count(*) AS count, min(random) AS min, max(random) AS max")
 
 
-def tick_sessions(ticks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def tick_width(ticks: DataFrame) -> Column:
+    """Session chunk width over the ticks' instants, from the ticks as read."""
+    return scan.chunk_width(ticks.select(epoch_millis("fired_at").alias("__ms"))
+                            .where(F.col("__ms").isNotNull()), "__ms")
+
+
+def tick_sessions(ticks: DataFrame, gap_ms: int = SESSION_GAP_MS,
+                  width: Column | None = None) -> DataFrame:
     """Sessions of keyed ticks: ``key, start, end, values, line``."""
     keyed = keyed_ticks(ticks)
     out = sessions.sessionize(keyed, "key", F.timestamp_millis("ms"), gap_ms,
-                              aggregates={"values": ("values", "value")})
+                              aggregates={"values": ("values", "value")}, width=width)
     return out.withColumn("line", session_line("key", "values"))
 
 
 def session_job_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ticks grouped into 50 ms sessions per instant-hash key, one line each."""
-    return tick_sessions(dedupe_by(_ticks(spark, data_dir), "tick_id"))
+    ticks = _ticks(spark, data_dir)
+    return tick_sessions(dedupe_by(ticks, "tick_id"), width=tick_width(ticks))
 
 
 def session_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -199,7 +207,7 @@ def tick_gaps(ticks: DataFrame, interval_ms: int = TICK_INTERVAL_MS,
     rows = (dedupe_by(ticks, "tick_id")
             .select("generator", epoch_millis("fired_at").alias("ms")).distinct())
     prev = scan.running(rows, ["generator"], "ms", [Measure("prev", "max", "ms")],
-                        frame="exclusive")
+                        frame="exclusive", width=tick_width(ticks))
     d = F.col("ms") - F.col("prev")
     gaps = prev.where((d > interval_ms) & (d <= pause_ms))
     return gaps.select("generator", F.timestamp_millis("prev").alias("before"),
