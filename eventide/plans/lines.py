@@ -59,6 +59,62 @@ def parse_lines_job(spark: SparkSession, data_dir: str, out: str | None = None)
                          "split_idx", "number")
 
 
+# Reference SQL for the parser, as one chain of steps shared by the two jobs
+# below: strip trailing blanks, split off the task prefix, match each record
+# form, and keep a form's fields only where all its numbers fit their types.
+_PARSED_LINES_STEPS = r"""
+WITH c AS (SELECT line_id, logged_at, regexp_replace(line, '[ \t\r]+$', '') AS clean
+           FROM printed_lines),
+b AS (SELECT line_id, logged_at,
+             CASE WHEN regexp_matches(clean, '^[0-9]+> ')
+                  THEN regexp_replace(clean, '^[0-9]+> ', '') ELSE clean END AS body,
+             CASE WHEN regexp_matches(clean, '^[0-9]+> ')
+                  THEN TRY_CAST(regexp_extract(clean, '^([0-9]+)> ', 1) AS INTEGER) END AS task
+      FROM c),
+f AS (SELECT line_id, logged_at, task,
+             regexp_extract(body, '^Statistics\{bucket=([^,]*), count=(-?[0-9]+), min=(-?[0-9]+), max=(-?[0-9]+)\}$',
+                            ['b', 'c', 'mn', 'mx']) AS s,
+             regexp_matches(body, '^Statistics\{bucket=([^,]*), count=(-?[0-9]+), min=(-?[0-9]+), max=(-?[0-9]+)\}$') AS is_s,
+             regexp_extract(body, '^(-?[0-9]+): (key--?[0-9]+)=(-?[0-9]+)$', ['i', 'k', 'n']) AS r,
+             regexp_matches(body, '^(-?[0-9]+): (key--?[0-9]+)=(-?[0-9]+)$') AS is_r,
+             regexp_extract(body, '^Output: KV\{([^,]*), \[(-?[0-9]+(?:, -?[0-9]+)*)\]\}$', ['k', 'v']) AS o,
+             regexp_matches(body, '^Output: KV\{([^,]*), \[(-?[0-9]+(?:, -?[0-9]+)*)\]\}$') AS is_o
+      FROM b),
+k AS (SELECT *,
+             CASE WHEN is_s AND TRY_CAST(s.c AS BIGINT) IS NOT NULL
+                       AND TRY_CAST(s.mn AS BIGINT) IS NOT NULL
+                       AND TRY_CAST(s.mx AS BIGINT) IS NOT NULL THEN 'stats'
+                  WHEN is_r AND TRY_CAST(r.i AS INTEGER) IS NOT NULL
+                       AND TRY_CAST(r.n AS BIGINT) IS NOT NULL THEN 'replay'
+                  WHEN is_o AND len(list_filter(string_split(o.v, ', '),
+                                                lambda x: TRY_CAST(x AS BIGINT) IS NULL)) = 0
+                  THEN 'session'
+                  ELSE 'junk' END AS kind
+      FROM f),
+p AS (SELECT line_id, logged_at, kind,
+             CASE WHEN kind <> 'junk' THEN task END AS task,
+             CASE kind WHEN 'stats' THEN s.b WHEN 'replay' THEN r.k WHEN 'session' THEN o.k END AS key,
+             CASE kind WHEN 'stats' THEN TRY_CAST(s.c AS BIGINT)
+                       WHEN 'session' THEN TRY_CAST(len(string_split(o.v, ', ')) AS BIGINT) END AS count,
+             CASE WHEN kind = 'stats' THEN TRY_CAST(s.mn AS BIGINT) END AS min,
+             CASE WHEN kind = 'stats' THEN TRY_CAST(s.mx AS BIGINT) END AS max,
+             CASE WHEN kind = 'replay' THEN TRY_CAST(r.i AS INTEGER) END AS split_idx,
+             CASE WHEN kind = 'replay' THEN TRY_CAST(r.n AS BIGINT) END AS number
+      FROM k)
+"""
+
+PARSED_LINES_SQL = _PARSED_LINES_STEPS + \
+    "SELECT line_id, kind, task, key, count, min, max, split_idx, number FROM p"
+
+
 def latest_printed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's last printed statistics line."""
     return latest_printed_stats(parse_lines(read_table(spark, data_dir, "printed_lines")))
+
+
+LATEST_PRINTED_SQL = _PARSED_LINES_STEPS + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY key
+                                   ORDER BY logged_at DESC NULLS LAST, line_id DESC) AS rn
+      FROM p WHERE kind = 'stats')
+SELECT key, count, min, max, logged_at, line_id FROM r WHERE rn = 1
+"""

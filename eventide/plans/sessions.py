@@ -200,6 +200,10 @@ def session_sizes_table(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 
+SESSION_SIZES_SQL = "SELECT key, CAST(len(values) AS BIGINT) AS size, count(*) AS sessions " \
+    "FROM (" + SESSION_JOB_SQL + ") GROUP BY key, size"
+
+
 def tick_gaps(ticks: DataFrame, interval_ms: int = TICK_INTERVAL_MS,
               pause_ms: int = 1000) -> DataFrame:
     """Consecutive distinct ticks of a generator more than one interval apart (not pauses)."""

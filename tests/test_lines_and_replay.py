@@ -61,6 +61,8 @@ def test_latest_printed_stats_takes_the_last_line(spark, small_dir):
     (plans.read_progress_table, plans.READ_PROGRESS_SQL),
     (line_plans.statistics_lines_table, line_plans.STATISTICS_LINES_SQL),
     (line_plans.line_sink_job, line_plans.LINE_SINK_SQL),
+    (line_plans.parse_lines_job, line_plans.PARSED_LINES_SQL),
+    (line_plans.latest_printed_table, line_plans.LATEST_PRINTED_SQL),
 ])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_reference_sql(spark, request, job, sql, which):

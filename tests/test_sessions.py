@@ -77,6 +77,7 @@ def test_generated_tick_job(spark, small_dir):
     (event_plans.value_stats_table, event_plans.VALUE_STATS_SQL),
     (event_plans.running_stats_table, event_plans.RUNNING_STATS_SQL),
     (event_plans.sessions_table, event_plans.SESSIONS_SQL),
+    (plans.session_sizes_table, plans.SESSION_SIZES_SQL),
 ])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_reference_sql(spark, request, job, sql, which):
