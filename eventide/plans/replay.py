@@ -37,6 +37,25 @@ def seeded_splits_table(spark: SparkSession, data_dir: str, n_splits: int = 1024
     return split_source.seeded_splits(spark, _splits(spark, data_dir), n_splits, count)
 
 
+# Reference SQL for the seeded sequences steps java.util.Random's generator
+# one position per row with a recursive query, independent of the jump-ahead
+# the jobs use: multiplier 0x5DEECE66D = 25214903917, addend 11, state modulo
+# 2^48 = 281474976710656. The number at seq k is the top 32 bits of the state
+# after k + 1 steps, as a signed 32-bit integer.
+_NUMBER_OF_STATE = ("CAST(CASE WHEN s // 65536 >= 2147483648 THEN s // 65536 - 4294967296 "
+                    "ELSE s // 65536 END AS INTEGER)")
+
+SEEDED_SPLITS_SQL = """
+WITH RECURSIVE g(split_idx, k, s) AS (
+  SELECT split_idx, 0, CAST(xor(CAST(split_idx AS BIGINT), 25214903917) & 281474976710655 AS HUGEINT)
+  FROM (SELECT DISTINCT split_idx FROM source_splits WHERE split_idx < 1024)
+  UNION ALL
+  SELECT split_idx, k + 1, (s * 25214903917 + 11) % 281474976710656 FROM g WHERE k < 1000)
+SELECT split_idx, CAST(k - 1 AS BIGINT) AS seq, """ + _NUMBER_OF_STATE + """ AS number
+FROM g WHERE k >= 1
+"""
+
+
 def resume_splits_table(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The next ``n`` positions of each split after its last completed checkpoint."""
     return split_source.resume_splits(spark, _checkpoints(spark, data_dir),
@@ -48,6 +67,27 @@ def sequence_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.sequence_audit(_reads(spark, data_dir), _splits(spark, data_dir))
 
 
+SEQUENCE_AUDIT_SQL = """
+WITH RECURSIVE sp AS (
+  SELECT s.split_idx, s.seed, max(r.seq) + 1 AS steps
+  FROM source_splits s JOIN split_reads r USING (split_idx) GROUP BY s.split_idx, s.seed),
+g(split_idx, k, s, steps) AS (
+  SELECT split_idx, 0, CAST(xor(seed, 25214903917) & 281474976710655 AS HUGEINT), steps FROM sp
+  UNION ALL
+  SELECT split_idx, k + 1, (s * 25214903917 + 11) % 281474976710656, steps FROM g WHERE k < steps),
+e AS (SELECT split_idx, CAST(k - 1 AS BIGINT) AS seq, """ + _NUMBER_OF_STATE + """ AS expected
+      FROM g WHERE k >= 1),
+c AS (SELECT r.split_idx, r.seq, r.attempt, r.read_at, r.number, e.expected,
+             CASE WHEN r.number IS NULL THEN 'null'
+                  WHEN r.split_idx IS NULL OR r.split_idx NOT IN
+                       (SELECT split_idx FROM source_splits WHERE split_idx IS NOT NULL)
+                  THEN 'unknown_split'
+                  WHEN r.number <> e.expected THEN 'mismatch' END AS problem
+      FROM split_reads r LEFT JOIN e ON r.split_idx = e.split_idx AND r.seq = e.seq)
+SELECT * FROM c WHERE problem IS NOT NULL
+"""
+
+
 def gap_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of positions never read, per split."""
     return replay.gap_report(_reads(spark, data_dir))
@@ -88,6 +128,21 @@ GROUP BY split_idx
 """
 
 
+RESUME_SPLITS_SQL = """
+WITH RECURSIVE c AS (""" + CHECKPOINT_POSITIONS_SQL + """),
+sp AS (SELECT c.split_idx, c.checkpoint_id, c.position, s.seed
+       FROM c JOIN source_splits s USING (split_idx)),
+g(split_idx, checkpoint_id, position, k, s) AS (
+  SELECT split_idx, checkpoint_id, position, 0,
+         CAST(xor(seed, 25214903917) & 281474976710655 AS HUGEINT) FROM sp
+  UNION ALL
+  SELECT split_idx, checkpoint_id, position, k + 1, (s * 25214903917 + 11) % 281474976710656
+  FROM g WHERE k < position + 100)
+SELECT split_idx, checkpoint_id, CAST(k - 1 AS BIGINT) AS seq, """ + _NUMBER_OF_STATE + """ AS number
+FROM g WHERE k - 1 >= position
+"""
+
+
 def duplicate_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: repeated reads and restarts."""
     return replay.duplicate_report(_reads(spark, data_dir))

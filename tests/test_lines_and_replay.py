@@ -49,6 +49,9 @@ def test_latest_printed_stats_takes_the_last_line(spark, small_dir):
 
 
 @pytest.mark.parametrize("job,sql", [
+    (plans.seeded_splits_table, plans.SEEDED_SPLITS_SQL),
+    (plans.resume_splits_table, plans.RESUME_SPLITS_SQL),
+    (plans.sequence_audit_table, plans.SEQUENCE_AUDIT_SQL),
     (plans.gap_report_table, plans.GAP_REPORT_SQL),
     (plans.replay_dedupe_table, plans.REPLAY_DEDUPE_SQL),
     (plans.checkpoint_positions_table, plans.CHECKPOINT_POSITIONS_SQL),
