@@ -21,7 +21,8 @@ from eventide.streaming import sessions as stream_sessions_mod
 from eventide.streaming.batches import BATCH_COLUMN, read_batches
 from eventide.streaming.sinks import (read_written, run_until_done, start_line_sink,
                                       start_recoverable_write)
-from eventide.streaming.statistics import start_key_totals, start_live_statistics
+from eventide.streaming.statistics import (STATE_COLUMNS, start_key_totals,
+                                           start_live_statistics)
 
 AVAILABLE_NOW = {"availableNow": True}
 LIVE_COLUMNS = ["seq", "bucket", "random", "count", "min", "max"]
@@ -72,6 +73,29 @@ FROM run r LEFT JOIN stat_snapshot s ON r.bucket = s.bucket
 """
 
 
+def state_history(spark: SparkSession, out: str) -> DataFrame:
+    """Every per-key state version a live statistics run saved below ``out``.
+
+    One row per key per version, with the ``batch_id`` that saved it and the
+    version's ``cut_seq``. Version ``N`` is the state after batch ``N``; a
+    replayed batch overwrote its own version, so each batch appears once.
+    """
+    return read_batches(spark, f"{out}/state").select(BATCH_COLUMN, *STATE_COLUMNS)
+
+
+def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbounded mode, audited: the state versions the live run saved, one per batch.
+
+    The last version is the snapshot a later run resumes from; the earlier
+    ones show how each key's state and the cut moved batch by batch.
+    """
+    run = scratch_path(spark, "snapshot-history")
+    snapshot = read_table(spark, data_dir, "stat_snapshot")
+    run_live_statistics(spark, event_stream(spark, data_dir), snapshot, True,
+                        f"{run}/out", f"{run}/checkpoint")
+    return state_history(spark, f"{run}/out")
+
+
 def live_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's totals kept by a streaming aggregate; the latest table version."""
     run = scratch_path(spark, "key-totals")

@@ -70,6 +70,23 @@ def test_live_statistics_survive_failures(spark, odd_dir, split_events):
     assert_matches_sql(got, odd_dir, live.STATISTICS_LIVE_SQL)
 
 
+def test_state_history_keeps_one_version_per_batch(spark, odd_dir, split_events):
+    snapshot = read_table(spark, odd_dir, "stat_snapshot")
+    _, run = _run(spark, split_events, snapshot=snapshot, fail_after=(1,))
+    history = live.state_history(spark, f"{run}/out")
+    assert history.columns == ["batch_id", "bucket", "count", "min", "max", "cut_seq"]
+    cuts = {r["batch_id"]: r["cut_seq"] for r in
+            history.groupBy("batch_id").agg(F.min("cut_seq").alias("cut_seq"),
+                                            F.max("cut_seq").alias("top")).collect()
+            if r["cut_seq"] == r["top"]}
+    assert sorted(cuts) == [0, 1, 2, 3]
+    assert [cuts[b] for b in range(4)] == sorted(cuts.values())
+    last = history.where("batch_id = 3").drop("batch_id")
+    assert_matches_sql(last, odd_dir, stat_plans.SNAPSHOT_UPSERT_SQL)
+    first_keys = history.where("batch_id = 0").count()
+    assert first_keys >= snapshot.select("bucket").distinct().count()
+
+
 def test_recoverable_write_replays_a_batch_once(spark):
     src = scratch_path(spark, "recover-src")
     for i in range(3):
