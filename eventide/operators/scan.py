@@ -50,19 +50,32 @@ class Measure:
             raise ValueError(f"unknown measure kind {self.kind!r}")
 
 
-def chunk_width(df: DataFrame, order: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> Column:
+def chunk_width(df: DataFrame, order: str, rows_per_chunk: int = ROWS_PER_CHUNK,
+                keys: list[str] | None = None) -> Column:
     """Width of an order-axis chunk holding about ``rows_per_chunk`` rows.
 
     A scalar subquery: span of the order column times ``rows_per_chunk`` over
-    the row count, at least 1.
+    the row count, at least 1. With ``keys``, a second scalar subquery finds
+    the largest key's row count; when no key has more than ``rows_per_chunk``
+    rows the width covers the whole span instead, so every key is one chunk
+    (one task holds at most ``rows_per_chunk`` rows of a key either way) and
+    many small keys do not each get a summary and a carry-in row per chunk.
     """
+    span = F.max(order) - F.min(order) + F.lit(1)
     stats = df.select(
         F.greatest(
             F.lit(1).cast("long"),
-            F.ceil((F.max(order) - F.min(order) + F.lit(1)).cast("double")
+            F.ceil(span.cast("double")
                    * F.lit(float(rows_per_chunk)) / F.greatest(F.count(order), F.lit(1))
                    ).cast("long")).alias("w"))
-    return stats.scalar()
+    narrow = stats.scalar()
+    if not keys:
+        return narrow
+    whole = df.select(F.greatest(F.lit(1).cast("long"), span.cast("long"))).scalar()
+    largest = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+               .select(F.max("n")).scalar())
+    return F.when(F.coalesce(largest, F.lit(0)) <= F.lit(rows_per_chunk),
+                  F.greatest(narrow, whole)).otherwise(narrow)
 
 
 def _partial(m: Measure, order: Column) -> Column:
@@ -106,7 +119,7 @@ def running(df: DataFrame, keys: list[str], order: str, measures: list[Measure],
     group. A count over no rows is 0, the other measures are null.
 
     ``width`` fixes the chunk width; by default it is :func:`chunk_width` of
-    ``df``. Where ``df`` comes out of a shuffle (deduplicated rows, say), pass
+    ``df`` and ``keys``. Where ``df`` comes out of a shuffle (deduplicated rows, say), pass
     the width of the input before it: the width's row count would otherwise
     run that shuffle again, and a copy-inclusive count only makes chunks a
     little smaller.
@@ -114,7 +127,7 @@ def running(df: DataFrame, keys: list[str], order: str, measures: list[Measure],
     if frame not in ("rows", "inclusive", "exclusive"):
         raise ValueError(f"unknown frame {frame!r}")
     order_col = F.col(order)
-    w = width if width is not None else chunk_width(df, order, rows_per_chunk)
+    w = width if width is not None else chunk_width(df, order, rows_per_chunk, keys)
     w = w if isinstance(w, Column) else F.lit(int(w))
     chunk = floor_div(order_col, w)
 

@@ -86,7 +86,7 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
     rows = (df.select(k.alias("__key"), epoch_millis(t).alias("__ms"), *values)
             .where(F.col("__ms").isNotNull()))
     if width is None:
-        width = scan.chunk_width(rows, "__ms", rows_per_chunk)
+        width = scan.chunk_width(rows, "__ms", rows_per_chunk, ["__key"])
     elif not isinstance(width, Column):
         width = F.lit(int(width))
     rows = rows.withColumn("__chunk", floor_div("__ms", width))

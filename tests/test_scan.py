@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventide.operators import scan
 from eventide.operators.scan import Measure, running
 from eventide.sources.tables import read_table
 from helpers import rows
@@ -47,3 +48,14 @@ def test_seed_precedes_rows_and_seed_only_keys_emit_nothing(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "seq long, bucket string, random long")
     assert running(df, ["bucket"], "seq", MEASURES[:1]).count() == 0
+
+
+def test_width_spans_everything_unless_a_key_is_hot(spark):
+    small = spark.createDataFrame([(k, t) for k in range(4) for t in range(0, 40, 10)],
+                                  "k long, t long")
+    whole = small.select(scan.chunk_width(small, "t", 8, ["k"]).alias("w")).first()["w"]
+    narrow = small.select(scan.chunk_width(small, "t", 8).alias("w")).first()["w"]
+    assert whole >= 31 > narrow
+    hot = small.unionByName(spark.createDataFrame([(0, t) for t in range(40)], "k long, t long"))
+    assert hot.select(scan.chunk_width(hot, "t", 8, ["k"]).alias("w")).first()["w"] \
+        == hot.select(scan.chunk_width(hot, "t", 8).alias("w")).first()["w"]
