@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from eventide.llm.words import slices
+
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 # A space that another whitespace character follows belongs to the run after
 # it, so such texts are cut by the second pattern instead of at every space.
@@ -125,6 +127,14 @@ class ColumnEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(offsets, ids)``: text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""
+        offsets, ids = [np.zeros(1, np.int64)], [np.zeros(0, np.uint32)]
+        for start, end in slices(texts):
+            bounds, found = self._encode(texts.slice(start, end - start))
+            offsets.append(offsets[-1][-1] + bounds[1:])
+            ids.append(found)
+        return np.concatenate(offsets), np.concatenate(ids)
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._known) > MAX_UNITS:
             self._reset()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
