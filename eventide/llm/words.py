@@ -37,7 +37,8 @@ def hashed_words(texts: pa.Array, stems: tuple[int, ...] = ()
     ``stems``, punctuation and case are ignored, and each further array holds
     the hashes of the words' first letters. Null texts have no words.
     """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    # Arrow's ascii_lower misplaces the offsets of a slice, so the rows are copied first.
+    texts = pc.fill_null(texts.cast(pa.large_string()), "").take(pa.array(np.arange(len(texts))))
     if stems:
         texts = pc.utf8_lower(texts)
     else:
