@@ -2,7 +2,7 @@
 
 Byte-level BPE never merges across the space that starts a word, so a text is
 the concatenation of independent units: its first word, then each further word
-with the one space before it. :class:`ColumnEncoder` splits an Arrow column
+with the one space before it. :class:`UnitEncoder` splits an Arrow column
 into units, sends each *distinct* unit through the tokenizers library once,
 and gathers the ids of all rows from that table. The ids are those of
 ``Tokenizer.encode`` over the whole text.
@@ -56,20 +56,27 @@ def _byte_letters() -> np.ndarray:
     return letters
 
 
-class ColumnEncoder:
-    """Encodes Arrow string columns; null counts as the empty text."""
+class UnitEncoder:
+    """Encodes Arrow string columns by way of a table of distinct units.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    Subclasses say how one text is cut into units where plain spaces do not do
+    (``runs`` finds such texts, ``cut`` cuts them) and give the ids of units.
+    ``lead`` stands before a text's first word. Null counts as the empty text.
+    """
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are plain text
-        self._model = self._tokenizer.model
-        self._letters = _byte_letters()
-        self.vocabulary = self._tokenizer.get_vocab_size()
+    runs = _SPACE_RUN
+    lead = ""
+
+    def __init__(self):
         self._reset()
 
+    def cut(self, text: str) -> list[str]:
+        """The units of ``text``, without the ``lead`` or space that each begins with."""
+        return _UNIT_START.split(text)
+
+    def _ids_of(self, units: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
     def _reset(self) -> None:
         self._known: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, np.uint32)
@@ -77,32 +84,6 @@ class ColumnEncoder:
         self._lengths = np.zeros(1 << 14, np.int64)
         self._used = 0
 
-    def _ids_of(self, units: list[str]) -> list[list[int]]:
-        """Ids per unit. Letters, alone or before ASCII punctuation, are whole words to
-        the tokenizer, so their bytes go straight to its merge model in half the time."""
-        out: list[list[int]] = [[]] * len(units)
-        words, owners, rest = [], [], []
-        for i, unit in enumerate(units):
-            if unit[1:].isalpha() and (unit[0] == " " or unit[0].isalpha()):
-                words.append(unit)
-                owners.append(i)
-            elif (m := _WORD_AND_MARKS.fullmatch(unit)) and m[2].isalpha():
-                words += (m[1] + m[2], m[3])
-                owners += (i, i)
-            else:
-                rest.append(i)
-        if words:
-            joined = np.frombuffer("\n".join(words).encode(), np.uint8)
-            spelled = self._letters[joined].tobytes().decode("utf-32-le")
-            tokenize = self._model.tokenize
-            for i, word in zip(owners, spelled.split(chr(self._letters[10]))):
-                out[i] = out[i] + [t.id for t in tokenize(word)]
-        encoded = self._tokenizer.encode_batch_fast([units[i] for i in rest],
-                                                    add_special_tokens=False)
-        for i, e in zip(rest, encoded):
-            out[i] = e.ids
-        return out
-
     def _learn(self, units: list[str]) -> None:
         found = self._ids_of(units)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
@@ -139,12 +120,12 @@ class ColumnEncoder:
             self._reset()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         parts = pc.split_pattern(texts, " ")
-        runs = np.flatnonzero(pc.match_substring_regex(texts, _SPACE_RUN).to_numpy(False))
+        runs = np.flatnonzero(pc.match_substring_regex(texts, self.runs).to_numpy(False))
         if len(runs):
             pieces, at = [], 0
             for i in map(int, runs):
                 pieces += [parts.slice(at, i - at),
-                           pa.array([_UNIT_START.split(texts[i].as_py())], parts.type)]
+                           pa.array([self.cut(texts[i].as_py())], parts.type)]
                 at = i + 1
             parts = pa.concat_arrays([*pieces, parts.slice(at)])
         bounds = parts.offsets.to_numpy().astype(np.int64)
@@ -153,9 +134,50 @@ class ColumnEncoder:
         words = coded.dictionary.to_pylist()
         codes = coded.indices.to_numpy(False)
         rows = self._rows_of([" " + w for w in words])[codes] if words else np.zeros(0, np.int64)
-        firsts = [words[c] for c in codes[bounds[:-1]]]
+        firsts = [self.lead + words[c] for c in codes[bounds[:-1]]]
         rows[bounds[:-1]] = self._rows_of(firsts)
         lengths = self._lengths[rows]
         ids = self._ids[ranges(self._starts[rows], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return ends[bounds], ids
+
+
+class ColumnEncoder(UnitEncoder):
+    """Byte-level BPE ids of whole texts."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True  # their strings in a text are plain text
+        self._model = self._tokenizer.model
+        self._letters = _byte_letters()
+        self.vocabulary = self._tokenizer.get_vocab_size()
+
+    def _ids_of(self, units: list[str]) -> list[list[int]]:
+        """Ids per unit. Letters, alone or before ASCII punctuation, are whole words to
+        the tokenizer, so their bytes go straight to its merge model in half the time."""
+        out: list[list[int]] = [[]] * len(units)
+        words, owners, rest = [], [], []
+        for i, unit in enumerate(units):
+            if unit[1:].isalpha() and (unit[0] == " " or unit[0].isalpha()):
+                words.append(unit)
+                owners.append(i)
+            elif (m := _WORD_AND_MARKS.fullmatch(unit)) and m[2].isalpha():
+                words += (m[1] + m[2], m[3])
+                owners += (i, i)
+            else:
+                rest.append(i)
+        if words:
+            joined = np.frombuffer("\n".join(words).encode(), np.uint8)
+            spelled = self._letters[joined].tobytes().decode("utf-32-le")
+            tokenize = self._model.tokenize
+            for i, word in zip(owners, spelled.split(chr(self._letters[10]))):
+                out[i] = out[i] + [t.id for t in tokenize(word)]
+        encoded = self._tokenizer.encode_batch_fast([units[i] for i in rest],
+                                                    add_special_tokens=False)
+        for i, e in zip(rest, encoded):
+            out[i] = e.ids
+        return out
