@@ -223,31 +223,67 @@ def combination_links(sets: DataFrame) -> DataFrame:
     # Shingles that no other group has come first in the order and need no index.
     ordered = (shared_between(left, F.col("tokens")).groupBy("id")
                .agg(F.array_sort(F.collect_list(F.struct("documents", "token"))).alias("shared")))
+    own = F.col("size") - F.size("shared")
     prefixes = (left.select("id", "group", "size").join(ordered, "id")
-                .withColumn("own", F.col("size") - F.size("shared"))
-                .withColumn("room", F.floor(F.col("size") / 4) + 1 - F.col("own"))
-                .where("room > 0"))
-    rare = F.transform(F.filter(F.slice("shared", F.lit(1), F.col("room").cast("int")),
-                                lambda s: s["documents"] <= FREQUENT), lambda s: s["token"])
-    often = F.transform(F.filter(F.slice("shared", F.lit(1), (F.col("room") + 1).cast("int")),
-                                 lambda s: s["documents"] > FREQUENT), lambda s: s["token"])
+                .withColumn("room", (F.floor(F.col("size") / 4) + 1 - own).cast("int")).where("room > 0")
+                .withColumn("shared", F.transform(F.slice("shared", F.lit(1), F.col("room") + 1),
+                                                  lambda s, i: s.withField("place", own + i + 1))))
+
+    def key(hashed: Column, last: Column, tokens: int) -> Column:
+        return F.struct(hashed.alias("key"), last.alias("last"), F.lit(tokens).alias("tokens"))
+
+    rare = F.transform(F.filter(F.slice("shared", F.lit(1), F.col("room")),
+                                lambda s: s["documents"] <= FREQUENT),
+                       lambda s: key(s["token"], s["place"], 1))
+    often = F.filter("shared", lambda s: s["documents"] > FREQUENT)
     pairs = F.flatten(F.transform(often, lambda x, i: F.transform(
-        F.slice(often, i + 2, F.size(often)), lambda y: F.xxhash64(x, y))))
-    keys = save(prefixes.select("id", "group", "size", "own",
-                                F.explode(F.concat(rare, pairs)).alias("key")), "signatures")
-    one = keys.select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "group", "size", "own")])
-    two = keys.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "group", "size", "own")])
-    # No similar pair has more shingles of its own than a quarter of the union.
-    most = F.least(F.col("size_a") - F.col("own_a"), F.col("size_b") - F.col("own_b"))
+        F.slice(often, i + 2, F.size(often)),
+        lambda y: key(F.xxhash64(x["token"], y["token"]), y["place"], 2))))
+    keys = save(prefixes.select("id", "group", "size", F.explode(F.concat(rare, pairs)).alias("k"))
+                .select("id", "group", "size", "k.*"), "signatures")
+    # Most members of a large group are like the one with the fewest shingles of its own.
+    heads = keys.groupBy("key").agg(F.min(F.struct("last", "id", "size", "group")).alias("head"))
+    near = (keys.join(heads, "key").where(F.col("group") != F.col("head.group"))
+            .where(_in_prefixes("size", "last", "head.size", "head.last")))
+    first = save(_verified(near.select(F.col("head.id").alias("a"), F.col("id").alias("b")), left),
+                 "head-links")
+    merged = components(_between_groups(first, left)).withColumnRenamed("id", "group")
+    keys = (keys.join(merged, "group", "left")
+            .withColumn("group", F.coalesce("component", "group")).drop("component"))
+    mixed = (keys.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low <> high").select("key"))
+    keys = save(keys.join(mixed, "key"), "open-signatures")
+    one, two = (keys.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "size", "last")],
+                            *([F.col("tokens")] if side == "a" else []))
+                for side in "ab")
     pairs = (one.join(two, "key").where("id_a < id_b and group_a <> group_b")
-             .where(most >= 3 * (F.col("own_a") + F.col("own_b")))
-             .select("id_a", "id_b").distinct())
-    both = (pairs.join(left.select(F.col("id").alias("id_a"), F.col("tokens").alias("x")), "id_a")
-            .join(left.select(F.col("id").alias("id_b"), F.col("tokens").alias("y")), "id_b"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (both.withColumn("both", common)
-            .where(100 * F.col("both") >= 75 * (F.size("x") + F.size("y") - F.col("both")))
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+             .where(_in_prefixes("size_a", "last_a", "size_b", "last_b")))
+    return first.union(_verified(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), left))
+
+
+def _in_prefixes(size: str, last: str, other_size: str, other_last: str) -> Column:
+    """Whether a shared key lies in the prefixes that these two sizes call for.
+
+    Sets of sizes ``x`` and ``y`` must share ``3 / 7 * (x + y)`` shingles, which is
+    more than a prefix for partners of any size allows for.
+    """
+    return F.least(F.col(size) - F.col(last), F.col(other_size) - F.col(other_last)) + F.col(
+        "tokens") >= 3 * (F.col(size) + F.col(other_size)) / 7
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The distinct pairs ``a, b`` whose whole sets reach the similarity."""
+    both = (pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
+            .withColumn("both", F.size(F.array_intersect("x", "y"))))
+    return both.where(100 * F.col("both") >= 75 * (F.size("x") + F.size("y") - F.col("both"))).select("a", "b")
+
+
+def _between_groups(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between documents as links ``a, b`` between their groups."""
+    group = sets.select("id", "group")
+    return (links.join(group.toDF("a", "x"), "a").join(group.toDF("b", "y"), "b")
+            .select(F.col("x").alias("a"), F.col("y").alias("b")))
 
 
 def extra_of(size: str) -> Column:
@@ -279,10 +315,7 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     grouped = save(copies.join(near, "id", "left").withColumn("group", F.coalesce("group", "id")),
                    "groups")
     sets = sets.join(grouped.select("id", "group", "size"), "id").select("id", "group", "size", "tokens")
-    group = grouped.select("id", "group")
-    more = (combination_links(sets).join(group.toDF("a", "group_a"), "a")
-            .join(group.toDF("b", "group_b"), "b").select(F.col("group_a").alias("a"),
-                                                          F.col("group_b").alias("b")))
+    more = _between_groups(combination_links(sets), grouped)
     merged = components(more).withColumnRenamed("id", "group")
     labels = (grouped.join(merged, "group", "left")
               .select("copy_hi", "copy_lo", F.coalesce("component", "group").alias("component_id")))
