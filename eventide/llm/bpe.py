@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -181,3 +182,9 @@ class ColumnEncoder(UnitEncoder):
         for i, e in zip(rest, encoded):
             out[i] = e.ids
         return out
+
+
+@lru_cache(maxsize=1)
+def column_encoder(path: str) -> ColumnEncoder:
+    """The encoder of this Python worker; the tasks it runs share the table of units."""
+    return ColumnEncoder(path)

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bpe import ColumnEncoder, ranges, tokenizer_file
+from eventide.llm.bpe import column_encoder, ranges, tokenizer_file
 
 SEQUENCE_IDS = 2048
 OPEN_SEQUENCES = 1024
@@ -95,7 +95,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, key: str = "doc_id", text
     file = tokenizer_file(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ColumnEncoder(file)
+        encoder = column_encoder(file)
         bins = BestFit(capacity, open_sequences,
                        TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
         keys: list[pa.Array] = []

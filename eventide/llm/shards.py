@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.bpe import ColumnEncoder, ranges, tokenizer_file
+from eventide.llm.bpe import column_encoder, ranges, tokenizer_file
 from eventide.session import scratch_path
 
 MAGIC = 0x3144524148534449  # the letters IDSHARD1
@@ -158,7 +158,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, *, key: str = "doc_
     file = tokenizer_file(tokenizer)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ColumnEncoder(file)
+        encoder = column_encoder(file)
         width = 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
         number = TaskContext.get().partitionId() * SHARDS_PER_TASK
         keys: list[int | None] = []
