@@ -41,10 +41,10 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
         terms = mix64(mix64(before + np.uint64(1)) + words)
         bits = np.unpackbits(np.stack([terms, mix64(terms + np.uint64(1))], 1).view(np.uint8), axis=1)
         counts = np.diff(bounds)
-        ones = np.zeros((end - start, BITS), np.int64)
+        ones = np.zeros((end - start, BITS), np.int32)
         real = counts > 0
         if real.any():
-            ones[real] = np.add.reduceat(bits, bounds[:-1][real], axis=0, dtype=np.int64)
+            ones[real] = np.add.reduceat(bits, bounds[:-1][real], axis=0, dtype=np.int32)
         out.append(np.packbits(2 * ones > counts[:, None], axis=1))
     return np.concatenate(out) if out else np.zeros((0, BITS // 8), np.uint8)
 
@@ -60,12 +60,15 @@ RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string,
 
 
 def compare_with_next(ids: list, texts: list[str], following: list[str]) -> pa.RecordBatch:
-    """The columns of ``RESULT``: each text against the one after it and against an edit.
+    """The columns of ``RESULT``: consecutive texts against the one after them and an edit.
 
     The edit replaces the last third of the text by the start of the next one.
     """
     edited = [t[:len(t) - len(t) // 3] + n[:len(t) // 3] for t, n in zip(texts, following)]
-    own, changed, after = (fingerprints(pa.array(x, pa.string())) for x in (texts, edited, following))
+    # Each text is the next one of the text before it.
+    both = fingerprints(pa.array([*texts, *following[-1:]], pa.string()))
+    own, after = both[:-1], both[1:]
+    changed = fingerprints(pa.array(edited, pa.string()))
     return pa.RecordBatch.from_arrays([
         pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
         pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
@@ -123,7 +126,8 @@ def edit_trial(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield compare_with_next(*(c.to_pylist() for c in batch.columns))
+            for one in zip(*(c.to_pylist() for c in batch.columns)):
+                yield compare_with_next(*([value] for value in one))
 
     edges = lasts.join(firsts, "at").select("doc_id", "text", "next").mapInArrow(close, RESULT)
     return rows.where("side is null").drop("task", "side", "text").union(edges).withColumnRenamed("doc_id", key)
