@@ -19,8 +19,7 @@ from eventide.sources import splits as split_source
 from eventide.sources.tables import read_stream, read_table, table_glob
 from eventide.streaming import sessions as stream_sessions_mod
 from eventide.streaming.batches import BATCH_COLUMN, read_batches
-from eventide.streaming.sinks import (read_written, run_until_done, start_line_sink,
-                                      start_recoverable_write)
+from eventide.streaming.sinks import read_written, run_until_done, start_recoverable_write
 from eventide.streaming.statistics import (STATE_COLUMNS, start_key_totals,
                                            start_live_statistics)
 
@@ -167,8 +166,8 @@ def replay_generated(spark: SparkSession, data_dir: str, n_splits: int = 10,
                      count: int = 300, runs: int = 2) -> DataFrame:
     """The replay job on the seeded stream: ten splits keyed, printed as text lines.
 
-    The stream stops and restarts on its checkpoint ``runs`` times; the lines
-    read back hold every record once.
+    The stream stops and restarts on its checkpoint ``runs`` times. Each record
+    is written once as a row, and once as a line of a text folder.
     """
     run = scratch_path(spark, "replay-stream")
     splits = read_table(spark, data_dir, "source_splits")
@@ -176,14 +175,10 @@ def replay_generated(spark: SparkSession, data_dir: str, n_splits: int = 10,
     for _ in range(runs):
         stream = keyed_records(split_source.seeded_splits_stream(
             spark, splits, n_splits, rows_per_batch=per_batch))
-        stream = stream.select(F.to_json(F.struct("split_idx", "seq", "number", "key", "line"))
-                               .alias("line"))
-        run_until_done(start_line_sink(stream, f"{run}/lines", f"{run}/checkpoint",
-                                       trigger=AVAILABLE_NOW))
-    lines = spark.read.text(f"{run}/lines")
-    rows = lines.select(F.from_json("value", "split_idx int, seq bigint, number int, "
-                                             "key string, line string").alias("r")).select("r.*")
-    return rows.where(F.col("seq") < count)
+        stream = stream.select("split_idx", "seq", "number", "key", "line")
+        run_until_done(start_recoverable_write(stream, f"{run}/rows", f"{run}/checkpoint",
+                                               trigger=AVAILABLE_NOW, lines=f"{run}/lines"))
+    return read_written(spark, f"{run}/rows").where(F.col("seq") < count)
 
 
 MODES = ("bounded", "unbounded")

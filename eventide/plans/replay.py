@@ -120,10 +120,13 @@ def checkpoint_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECKPOINT_POSITIONS_SQL = """
-SELECT split_idx, arg_max(checkpoint_id, (completed_at, position, checkpoint_id)) AS checkpoint_id,
-       arg_max(position, (completed_at, position, checkpoint_id)) AS position,
-       timezone('UTC', arg_max(completed_at, (completed_at, position, checkpoint_id))) AS completed_at
-FROM split_checkpoints WHERE status = 'completed' AND completed_at IS NOT NULL
+SELECT split_idx, arg_max(checkpoint_id, (coalesce(completed_at, TIMESTAMPTZ '1900-01-01'), position,
+                               checkpoint_id)) AS checkpoint_id,
+       arg_max(position, (coalesce(completed_at, TIMESTAMPTZ '1900-01-01'), position,
+                               checkpoint_id)) AS position,
+       timezone('UTC', arg_max_null(completed_at, (coalesce(completed_at, TIMESTAMPTZ '1900-01-01'), position,
+                               checkpoint_id))) AS completed_at
+FROM split_checkpoints WHERE status = 'completed'
 GROUP BY split_idx
 """
 

@@ -159,7 +159,7 @@ def session_job(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     folder of text files; the saved sessions are returned.
     """
     out = out or scratch_path(spark, "session-job")
-    session_job_table(spark, data_dir).repartition("key") \
+    session_job_table(spark, data_dir).hint("rebalance", "key") \
         .write.mode("overwrite").parquet(f"{out}/sessions")
     result = spark.read.parquet(f"{out}/sessions")
     result.select("line").write.mode("overwrite").text(f"{out}/lines")
@@ -195,8 +195,11 @@ def generated_tick_sessions(spark: SparkSession, data_dir: str, n: int = 1000,
 
 def session_sizes_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions of each size (ticks per session) each key has."""
-    sessions_ = session_job_table(spark, data_dir)
-    return (sessions_.groupBy("key", F.size("values").cast("long").alias("size"))
+    ticks = _ticks(spark, data_dir)
+    sessions_ = sessions.sessionize(keyed_ticks(dedupe_by(ticks, "tick_id")), "key",
+                                    F.timestamp_millis("ms"), SESSION_GAP_MS,
+                                    aggregates={"size": ("count", None)}, width=tick_width(ticks))
+    return (sessions_.groupBy("key", "size")
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 

@@ -107,8 +107,11 @@ FROM bucket_events GROUP BY bucket
 
 
 def reshuffle(df: DataFrame, key: str = "bucket", partitions: int | None = None) -> DataFrame:
-    """Redistribute rows by ``key`` without changing them (a hash exchange)."""
-    return df.repartition(partitions, key) if partitions else df.repartition(key)
+    """Redistribute rows by ``key`` without changing them.
+
+    A key with more rows than fit a task well is spread over several.
+    """
+    return df.hint("rebalance", partitions, key) if partitions else df.hint("rebalance", key)
 
 
 def reshuffle_table(spark: SparkSession, data_dir: str) -> DataFrame:

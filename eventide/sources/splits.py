@@ -71,13 +71,13 @@ def seeded_splits_stream(spark: SparkSession, splits: DataFrame,
 def last_completed_checkpoints(checkpoints: DataFrame, before=None) -> DataFrame:
     """Per split, the completed checkpoint with the latest ``completed_at``.
 
-    A checkpoint marked completed without a completion time is not counted.
+    One marked completed without a completion time counts as the earliest.
 
     Ties go to the larger position, then the larger checkpoint id. With
     ``before``, only checkpoints completed at or before that instant count.
     One row per split: ``split_idx, checkpoint_id, position, completed_at``.
     """
-    done = checkpoints.where((F.col("status") == "completed") & F.col("completed_at").isNotNull())
+    done = checkpoints.where(F.col("status") == "completed")
     if before is not None:
         done = done.where(F.col("completed_at") <= before)
     best = F.max_by(F.struct("checkpoint_id", "position", "completed_at"),

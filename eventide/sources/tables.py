@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType, DoubleType, TimestampNTZType)
 
+from eventide.session import configure
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -62,24 +64,24 @@ def table_glob(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
+    """Read one input table of ``data_dir`` with its declared schema.
 
-# Files one micro-batch reads at most. A stream started on a large backlog
-# (or run with an availableNow trigger) then works through it in bounded
-# batches instead of one batch holding the whole folder.
-FILES_PER_TRIGGER = 1000
+    The session gets this package's settings first, so times are UTC whatever
+    zone it had.
+    """
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_stream(spark: SparkSession, path: str, name: str,
-                max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder (or file) of parquet as a stream with the declared schema.
 
-    Each micro-batch reads at most ``max_files_per_trigger`` files (``None``
-    reads all that are available).
+    A micro-batch reads all files that are available, so that results which
+    follow arrival positions do not depend on the files' times. With
+    ``max_files_per_trigger`` it reads at most so many, oldest first; use that
+    only where the files' times follow their positions.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = configure(spark).readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -15,16 +15,20 @@ CHECKPOINT_INTERVAL = "10 seconds"
 
 def start_recoverable_write(stream: DataFrame, out: str, checkpoint: str, *,
                             trigger: dict | None = None, fmt: str = "parquet",
+                            lines: str | None = None,
                             after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Write a stream to a table so that a restart neither loses nor repeats rows.
 
     Each micro-batch overwrites the folder of its batch id; the checkpoint
     records which batches are committed. After a failure the query restarts
     from the checkpoint and replays the uncommitted batch with the same id and
-    rows, replacing its partial output.
+    rows, replacing its partial output. With ``lines``, the column ``line`` is
+    also written there as text, in the same way.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id, fmt)
+        if lines:
+            write_batch(batch.select(F.col("line").alias("value")), lines, batch_id, "text")
         if after_write is not None:
             after_write(batch_id)
 
@@ -45,10 +49,14 @@ def start_line_sink(stream: DataFrame, out: str, checkpoint: str, column: str =
     return start_recoverable_write(lines, out, checkpoint, trigger=trigger, fmt="text")
 
 
-def run_until_done(query: StreamingQuery, timeout_s: int = 600) -> None:
-    """Wait for an ``availableNow`` query, raising its error if it failed."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def run_until_done(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` query, raising its error if it failed.
+
+    It may take any time; with ``timeout_s`` it is stopped after so many seconds.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {query.id} did not finish in {timeout_s} s")
     if query.exception() is not None:

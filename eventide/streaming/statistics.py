@@ -19,7 +19,8 @@ from eventide.operators import snapshot as snap
 from eventide.operators import stats
 from eventide.operators.lines import statistics_line
 from eventide.operators.validate import dedupe_by, quarantined_rows, valid_rows
-from eventide.streaming.batches import batch_path, previous_state, write_batch
+from eventide.streaming.batches import (BATCH_COLUMN, batch_path, previous_state, read_batches,
+                                        write_batch)
 
 CHECKPOINT_INTERVAL = "10 seconds"
 STATE_COLUMNS = ["bucket", "count", "min", "max", "cut_seq"]
@@ -38,37 +39,52 @@ def _all_rows_state(state: DataFrame, rows: DataFrame) -> DataFrame:
     return merged.withColumn("cut_seq", F.lit(None).cast("long"))
 
 
+def _behind(batch: DataFrame, batch_id: int, out: str, start, cut) -> DataFrame:
+    """Valid rows that came after the state had passed their position, copies apart.
+
+    ``start`` is the first run's cut: rows before it are in the snapshot. Rows
+    between it and ``cut`` were either emitted by an earlier batch or missed.
+    """
+    missed = dedupe_by(valid_rows(batch.where((F.col("seq") >= start) & (F.col("seq") < cut))), "seq")
+    emitted = (read_batches(batch.sparkSession, f"{out}/rows")
+               .where(F.col(BATCH_COLUMN) < batch_id).select("seq"))
+    return missed.join(emitted, "seq", "left_anti").withColumn("reason", F.lit("behind_state"))
+
+
 def live_batch(batch: DataFrame, batch_id: int, out: str, *, initial: Callable[[], DataFrame],
                validate: bool, after_write: Callable[[int], None] | None = None) -> None:
     """Process one micro-batch: emit running rows, then save the next state version.
 
     With ``validate`` the batch follows the live statistics rules: invalid rows
     go to a quarantine, copies of one position count once and positions before
-    the state's cut are skipped. Without it every row counts as given.
+    the snapshot's cut are skipped. A row that arrives after the state has
+    passed its position can no longer be counted in order; it goes to the
+    quarantine as ``behind_state``. Without ``validate`` every row counts as
+    given.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        state = previous_state(spark, f"{out}/state", batch_id, initial)
-        if validate:
-            write_batch(quarantined_rows(batch), f"{out}/quarantine", batch_id)
-            cut = F.coalesce(stats.cut_of(state), F.lit(-(1 << 62)))
-            events = dedupe_by(valid_rows(batch.where(F.col("seq") >= cut)), "seq")
-            rows = stats.running_stats(events, seed=state)
-            nxt = snap.upsert(state.withColumn("cut_seq", F.coalesce("cut_seq", cut)), batch)
-        else:
-            rows = stats.running_stats(batch, seed=state)
-            nxt = _all_rows_state(state, batch)
-        rows = rows.select("seq", "bucket", "random", "count", "min", "max")
-        write_batch(rows, f"{out}/rows", batch_id)
-        written = spark.read.parquet(batch_path(f"{out}/rows", batch_id))
-        write_batch(written.select(statistics_line().alias("value")), f"{out}/lines", batch_id,
-                    fmt="text")
-        write_batch(nxt.select(*STATE_COLUMNS), f"{out}/state", batch_id)
-        if after_write is not None:
-            after_write(batch_id)
-    finally:
-        batch.unpersist()
+    state = previous_state(spark, f"{out}/state", batch_id, initial)
+    if validate:
+        cut = F.coalesce(stats.cut_of(state), F.lit(-(1 << 62)))
+        refused = quarantined_rows(batch)
+        if batch_id > 0:
+            start = F.coalesce(stats.cut_of(initial()), F.lit(-(1 << 62)))
+            refused = refused.unionByName(_behind(batch, batch_id, out, start, cut))
+        write_batch(refused, f"{out}/quarantine", batch_id)
+        events = dedupe_by(valid_rows(batch.where(F.col("seq") >= cut)), "seq")
+        rows = stats.running_stats(events, seed=state)
+        nxt = snap.upsert(state.withColumn("cut_seq", F.coalesce("cut_seq", cut)), batch)
+    else:
+        rows = stats.running_stats(batch, seed=state)
+        nxt = _all_rows_state(state, batch)
+    rows = rows.select("seq", "bucket", "random", "count", "min", "max")
+    write_batch(rows, f"{out}/rows", batch_id)
+    written = spark.read.parquet(batch_path(f"{out}/rows", batch_id))
+    write_batch(written.select(statistics_line().alias("value")), f"{out}/lines", batch_id,
+                fmt="text")
+    write_batch(nxt.select(*STATE_COLUMNS), f"{out}/state", batch_id)
+    if after_write is not None:
+        after_write(batch_id)
 
 
 def start_live_statistics(stream: DataFrame, out: str, checkpoint: str, *,

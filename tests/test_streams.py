@@ -166,3 +166,43 @@ def test_map_records_one_per_record(spark, odd_dir):
     expect = read_table(spark, odd_dir, "bucket_events").selectExpr(
         "seq", "bucket", "concat('bucket-', bucket) AS key")
     assert rows(got) == rows(expect)
+
+
+@pytest.fixture(scope="module")
+def reversed_events(spark, small_dir):
+    """Four files of ascending positions whose times fall."""
+    path = scratch_path(spark, "reversed-input")
+    write_in_files(spark, read_table(spark, small_dir, "bucket_events").withColumn("seq", -F.col("seq")),
+                   f"{path}-negative", 4)
+    for i, name in enumerate(sorted(p for p in os.listdir(f"{path}-negative") if p.endswith(".parquet"))):
+        part = spark.read.parquet(f"{path}-negative/{name}").withColumn("seq", -F.col("seq"))
+        part.coalesce(1).write.parquet(f"{path}/{i}")
+    return f"{path}/*"
+
+
+def test_order_of_file_times_does_not_matter(spark, small_dir, reversed_events):
+    snapshot = read_table(spark, small_dir, "stat_snapshot")
+    run = scratch_path(spark, "any-order")
+    got = live.run_live_statistics(spark, read_stream(spark, reversed_events, "bucket_events"), snapshot,
+                                   True, f"{run}/out", f"{run}/checkpoint")
+    assert_matches_sql(got, small_dir, live.STATISTICS_LIVE_SQL)
+
+
+def test_rows_behind_the_state_are_quarantined(spark, small_dir, reversed_events):
+    snapshot = read_table(spark, small_dir, "stat_snapshot")
+    run = scratch_path(spark, "behind")
+    stream = read_stream(spark, reversed_events, "bucket_events", max_files_per_trigger=1)
+    got = live.run_live_statistics(spark, stream, snapshot, True, f"{run}/out", f"{run}/checkpoint")
+    refused = spark.read.parquet(f"{run}/out/quarantine").where("reason = 'behind_state'")
+    seen = got.select("seq").union(refused.select("seq"))
+    whole = live.statistics_live(spark, small_dir).select("seq")
+    assert refused.count() > 0
+    assert rows(seen) == rows(whole)
+
+
+def test_replay_lines_are_written_as_text(spark, small_dir):
+    got = live.replay_generated(spark, small_dir, n_splits=3, count=20)
+    folder = got.inputFiles()[0].split("/rows/")[0]
+    lines = spark.read.text(f"{folder}/lines").select("value")
+    assert rows(lines) == rows(got.select("line")) and got.count() == 60
+    assert got.where("split_idx = 0 and seq = 0").first()["line"] == "0: key--6=-1155484576"
