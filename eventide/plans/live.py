@@ -95,6 +95,25 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_history(spark, f"{run}/out")
 
 
+def statistics_live_restart(spark: SparkSession, data_dir: str, runs: int = 4) -> DataFrame:
+    """Live statistics stopped and restarted on one checkpoint as events keep arriving.
+
+    The events arrive as ``runs`` ranges of positions. After each, the job runs
+    until it has read everything and stops. All runs together emit what one
+    uninterrupted run does.
+    """
+    run = scratch_path(spark, "live-restart")
+    snapshot = read_table(spark, data_dir, "stat_snapshot")
+    events = read_table(spark, data_dir, "bucket_events")
+    ends = events.select(F.percentile_approx("seq", [i / runs for i in range(1, runs)]).alias("ends"))
+    arrivals = F.size(F.filter(ends.scalar(), lambda end: end < F.col("seq")))
+    for i in range(runs):
+        events.where(F.greatest(arrivals, F.lit(0)) == i).write.parquet(f"{run}/input/{i}")
+        rows = run_live_statistics(spark, read_stream(spark, f"{run}/input/*", "bucket_events"),
+                                   snapshot, True, f"{run}/out", f"{run}/checkpoint")
+    return rows
+
+
 def live_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's totals kept by a streaming aggregate; the latest table version."""
     run = scratch_path(spark, "key-totals")

@@ -206,3 +206,7 @@ def test_replay_lines_are_written_as_text(spark, small_dir):
     lines = spark.read.text(f"{folder}/lines").select("value")
     assert rows(lines) == rows(got.select("line")) and got.count() == 60
     assert got.where("split_idx = 0 and seq = 0").first()["line"] == "0: key--6=-1155484576"
+
+
+def test_restarts_on_one_checkpoint_equal_one_run(spark, small_dir):
+    assert_matches_sql(live.statistics_live_restart(spark, small_dir), small_dir, live.STATISTICS_LIVE_SQL)
