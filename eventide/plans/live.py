@@ -105,10 +105,10 @@ def statistics_live_restart(spark: SparkSession, data_dir: str, runs: int = 4) -
     run = scratch_path(spark, "live-restart")
     snapshot = read_table(spark, data_dir, "stat_snapshot")
     events = read_table(spark, data_dir, "bucket_events")
-    ends = events.select(F.percentile_approx("seq", [i / runs for i in range(1, runs)]).alias("ends"))
-    arrivals = F.size(F.filter(ends.scalar(), lambda end: end < F.col("seq")))
+    ends = events.select(F.percentile_approx("seq", [i / runs for i in range(1, runs)])).first()[0] or []
+    arrival = sum((F.col("seq") > end).cast("int") for end in ends)
     for i in range(runs):
-        events.where(F.greatest(arrivals, F.lit(0)) == i).write.parquet(f"{run}/input/{i}")
+        events.where(arrival == i).write.parquet(f"{run}/input/{i}")
         rows = run_live_statistics(spark, read_stream(spark, f"{run}/input/*", "bucket_events"),
                                    snapshot, True, f"{run}/out", f"{run}/checkpoint")
     return rows
