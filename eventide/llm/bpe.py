@@ -27,7 +27,7 @@ _SPACE_RUN = r" ([\s\x1c-\x1f\x0b\x{85}\x{A0}\p{Z}]|$)"
 _UNIT_START = re.compile(r" (?=\S)")
 _WORD_AND_MARKS = re.compile(r"( ?)([^\W\d_]+)([!-/:-@\[-`{-~]+)")
 # Units kept between batches; the table is dropped and begun anew beyond it.
-MAX_UNITS = 600_000
+MAX_UNITS = 300_000
 
 
 def tokenizer_file(path: str | None = None) -> str:

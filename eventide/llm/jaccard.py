@@ -36,7 +36,7 @@ SHINGLE_WORDS = 5
 #: Shingles in more documents than this are indexed in combinations.
 FREQUENT = 32
 #: Shingles of one task that are counted together before the shuffle.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
 LEADERS = 8
 ROUNDS = 2
 

@@ -27,7 +27,7 @@ SEQUENCE_IDS = 2048
 OPEN_SEQUENCES = 1024
 END_ID = 0
 #: Ids held before they are packed; bounds a task's memory (4 bytes each).
-BLOCK_IDS = 16_000_000
+BLOCK_IDS = 4_000_000
 #: A task numbers its sequences from its partition number times this.
 SEQUENCES_PER_TASK = 1 << 36
 

@@ -36,7 +36,7 @@ class Settings:
     """
 
     max_documents: int = 8_000
-    bits: int = 22
+    bits: int = 20
     alpha: float = 1.0
     beta: float = 1.0
     l1: float = 10.0

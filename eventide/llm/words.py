@@ -17,7 +17,7 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(texts: pa.Array, limit: int = 8 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """``(start, end)`` of runs of rows with about ``limit`` bytes of text each, to bound memory."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(False).astype(np.int64)
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
