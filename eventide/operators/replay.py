@@ -85,10 +85,9 @@ def duplicate_report(reads: DataFrame) -> DataFrame:
 def gap_report(reads: DataFrame, rows_per_chunk: int = scan.ROWS_PER_CHUNK) -> DataFrame:
     """Runs of positions never read between a split's first and last position read."""
     positions = reads.select(*POSITION).distinct()
-    width = scan.chunk_width(reads.where(F.col("seq").isNotNull()), "seq", rows_per_chunk,
-                             ["split_idx"])
     prev = scan.running(positions, ["split_idx"], "seq", [Measure("prev", "max", "seq")],
-                        frame="exclusive", width=width)
+                        frame="exclusive", rows_per_chunk=rows_per_chunk,
+                        quantiles=scan.order_quantiles(reads, "seq"))
     gaps = prev.where(F.col("seq") - F.col("prev") > 1)
     return gaps.select("split_idx", (F.col("prev") + 1).alias("first_missing"),
                        (F.col("seq") - 1).alias("last_missing"),

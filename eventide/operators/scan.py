@@ -12,9 +12,12 @@ too. This module computes the same running values as a two-level prefix scan:
    window over ``(key, chunk)``. A hot key is spread over as many tasks as it
    has chunks, and no join is needed.
 
-The chunk width is derived from the data so that a chunk holds about
-``rows_per_chunk`` rows of all keys together (one scalar subquery over the
-order column), or it can be given.
+Chunks hold about equal numbers of rows, wherever those lie on the order axis:
+a row's rank is estimated from quantiles of the order column, and every
+``rows_per_chunk`` ranks make a chunk. An outlying position therefore leaves
+the other chunks as they are. Only keys with more rows than that are cut (and
+the few that share a hash group with one), so that small keys do not get a
+summary and a carry-in row for nearly every row.
 """
 
 from __future__ import annotations
@@ -24,11 +27,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.keys import floor_div
-
 ROWS_PER_CHUNK = 1 << 20
 # Chunk number of seed rows: before every chunk a real order value can fall in.
-_SEED_CHUNK = -(1 << 62)
+_SEED_CHUNK = -1
+# Quantiles of the order column, from which ranks are interpolated; a power of two.
+_QUANTILES = 1024
+# Hash groups of keys that are cut into chunks, or left whole, together.
+_KEY_GROUPS = 4096
 
 KINDS = ("count", "min", "max", "latest")
 
@@ -50,32 +55,58 @@ class Measure:
             raise ValueError(f"unknown measure kind {self.kind!r}")
 
 
-def chunk_width(df: DataFrame, order: str, rows_per_chunk: int = ROWS_PER_CHUNK,
-                keys: list[str] | None = None) -> Column:
-    """Width of an order-axis chunk holding about ``rows_per_chunk`` rows.
+def order_quantiles(df: DataFrame, order: str) -> Column:
+    """Row count ``n`` and quantiles ``at`` of the order column, as a scalar subquery."""
+    fractions = [i / _QUANTILES for i in range(_QUANTILES + 1)]
+    return df.select(F.struct(
+        F.count(order).alias("n"),
+        F.percentile_approx(F.col(order).cast("long"), fractions, 10 * _QUANTILES)
+        .alias("at"))).scalar()
+
+
+def _key_group(keys: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_GROUPS)).cast("int")
+
 
-    A scalar subquery: span of the order column times ``rows_per_chunk`` over
-    the row count, at least 1. With ``keys``, a second scalar subquery finds
-    the largest key's row count; when no key has more than ``rows_per_chunk``
-    rows the width covers the whole span instead, so every key is one chunk
-    (one task holds at most ``rows_per_chunk`` rows of a key either way) and
-    many small keys do not each get a summary and a carry-in row per chunk.
+def _groups_to_cut(df: DataFrame, keys: list[str], rows_per_chunk: int) -> Column:
+    """For each hash group, whether one of its keys has more than ``rows_per_chunk`` rows."""
+    large = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+             .where(F.col("__n") > rows_per_chunk)
+             .select(F.collect_set(_key_group(keys)).alias("g")))
+    every = F.sequence(F.lit(0), F.lit(_KEY_GROUPS - 1))
+    return large.select(F.transform(every, lambda g: F.array_contains("g", g))).scalar()
+
+
+def with_chunks(df: DataFrame, keys: list[str], order: str,
+                rows_per_chunk: int = ROWS_PER_CHUNK,
+                quantiles: Column | None = None) -> DataFrame:
+    """Add ``__chunk``, which never falls as ``order`` rises, to every row.
+
+    Rows with equal order value share a chunk. ``quantiles`` is
+    :func:`order_quantiles` of ``df`` by default. Where ``df`` comes out of a
+    shuffle (deduplicated rows, say), pass that of the input before it; it
+    would otherwise run the shuffle again. All keys are then cut, for the same reason.
     """
-    span = F.max(order) - F.min(order) + F.lit(1)
-    stats = df.select(
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil(span.cast("double")
-                   * F.lit(float(rows_per_chunk)) / F.greatest(F.count(order), F.lit(1))
-                   ).cast("long")).alias("w"))
-    narrow = stats.scalar()
-    if not keys:
-        return narrow
-    whole = df.select(F.greatest(F.lit(1).cast("long"), span.cast("long"))).scalar()
-    largest = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-               .select(F.max("n")).scalar())
-    return F.when(F.coalesce(largest, F.lit(0)) <= F.lit(rows_per_chunk),
-                  F.greatest(narrow, whole)).otherwise(narrow)
+    at = F.col("__q.at")
+    position = F.col(order).cast("long")
+    out = (df.withColumn("__q", quantiles if quantiles is not None
+                         else order_quantiles(df, order))
+           .withColumn("__below", F.lit(0)))
+    step = _QUANTILES // 2
+    while step:  # binary search for the last quantile at or below the row
+        out = out.withColumn("__below", F.col("__below") + F.when(
+            F.get(at, F.col("__below") + step) <= position, step).otherwise(0))
+        step //= 2
+    low = F.get(at, F.col("__below")).cast("double")
+    high = F.get(at, F.col("__below") + 1).cast("double")
+    part = F.when(high > low, (position - low) / (high - low)).otherwise(0.0)
+    part = F.least(F.greatest(part, F.lit(0.0)), F.lit(1.0))
+    rank = (F.col("__below") + part) * F.col("__q.n") / F.lit(float(_QUANTILES))
+    chunk = F.coalesce(F.floor(rank / F.lit(float(rows_per_chunk))), F.lit(0)).cast("long")
+    if quantiles is None:
+        cut = F.get(_groups_to_cut(df, keys, rows_per_chunk), _key_group(keys))
+        chunk = F.when(cut, chunk).otherwise(F.lit(0).cast("long"))
+    return out.withColumn("__chunk", chunk).drop("__q", "__below")
 
 
 def _partial(m: Measure, order: Column) -> Column:
@@ -101,7 +132,7 @@ def _combine(m: Measure, c: str, w) -> Column:
 
 def running(df: DataFrame, keys: list[str], order: str, measures: list[Measure], *,
             frame: str = "rows", seed: DataFrame | None = None,
-            width: Column | int | None = None,
+            quantiles: Column | None = None,
             rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Add running ``measures`` per ``keys`` in ``order`` to every row of ``df``.
 
@@ -118,38 +149,31 @@ def running(df: DataFrame, keys: list[str], order: str, measures: list[Measure],
     ``order`` must be an integral column without nulls; null keys form one
     group. A count over no rows is 0, the other measures are null.
 
-    ``width`` fixes the chunk width; by default it is :func:`chunk_width` of
-    ``df`` and ``keys``. Where ``df`` comes out of a shuffle (deduplicated rows, say), pass
-    the width of the input before it: the width's row count would otherwise
-    run that shuffle again, and a copy-inclusive count only makes chunks a
-    little smaller.
+    ``rows_per_chunk`` and ``quantiles`` are those of :func:`with_chunks`.
     """
     if frame not in ("rows", "inclusive", "exclusive"):
         raise ValueError(f"unknown frame {frame!r}")
     order_col = F.col(order)
-    w = width if width is not None else chunk_width(df, order, rows_per_chunk, keys)
-    w = w if isinstance(w, Column) else F.lit(int(w))
-    chunk = floor_div(order_col, w)
-
     tmp = {m.name: f"__{m.name}" for m in measures}
-    data = df.withColumn("__chunk", chunk)
+    data = with_chunks(df, keys, order, rows_per_chunk, quantiles)
 
     summary = data.groupBy(*keys, "__chunk").agg(
+        (F.min(order_col) - F.lit(1)).cast("long").alias("__ord"),
         *[_partial(m, order_col).alias(tmp[m.name]) for m in measures])
     if seed is not None:
         summary = summary.unionByName(seed.select(
             *keys, F.lit(_SEED_CHUNK).cast("long").alias("__chunk"),
+            F.lit(None).cast("long").alias("__ord"),
             *[F.col(m.name).cast("long" if m.kind == "count" else summary.schema[tmp[m.name]].dataType)
               .alias(tmp[m.name]) for m in measures]))
 
     before = (Window.partitionBy(*keys).orderBy("__chunk")
               .rowsBetween(Window.unboundedPreceding, -1))
     carry = (summary
-             .select(*keys, "__chunk",
+             .select(*keys, "__chunk", "__ord",
                      *[_combine(m, tmp[m.name], before).alias(tmp[m.name]) for m in measures])
              .where(F.col("__chunk") != F.lit(_SEED_CHUNK))
-             .withColumn("__carry", F.lit(True))
-             .withColumn("__ord", F.col("__chunk") * w - F.lit(1)))
+             .withColumn("__carry", F.lit(True)))
 
     rows = data.withColumn("__carry", F.lit(False)).withColumn("__ord", order_col.cast("long"))
     for m in measures:

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.keys import epoch_millis, floor_div
+from eventide.functions.keys import epoch_millis
 from eventide.operators import scan
 
 # Aggregate kinds and how a session's pieces are combined.
@@ -62,7 +62,7 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
                aggregates: dict[str, tuple[str, str | None]] | None = None,
                merge_touching: bool = False,
                rows_per_chunk: int = scan.ROWS_PER_CHUNK,
-               width: Column | int | None = None) -> DataFrame:
+               quantiles: Column | None = None) -> DataFrame:
     """One row per session: ``key, start, end`` and the requested aggregates.
 
     ``ts`` is truncated to whole milliseconds; rows with a null ``ts`` are left
@@ -71,10 +71,8 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
     duplicates kept) or ``distinct_values`` (sorted, distinct); default is
     ``{"count": ("count", None)}``. ``end`` is the last instant plus the gap.
 
-    ``width`` is the chunk width in milliseconds; by default it is derived from
-    ``df``. Where ``df`` comes out of a shuffle (deduplicated rows, say), pass
-    :func:`eventide.operators.scan.chunk_width` of the input before it, so the
-    width's row count does not run that shuffle again.
+    ``rows_per_chunk`` and ``quantiles`` (of the instants in epoch ms) are those
+    of :func:`eventide.operators.scan.with_chunks`.
     """
     aggregates = aggregates or {"count": ("count", None)}
     for kind, _ in aggregates.values():
@@ -85,18 +83,15 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
     values = sorted({c for _, c in aggregates.values() if c})
     rows = (df.select(k.alias("__key"), epoch_millis(t).alias("__ms"), *values)
             .where(F.col("__ms").isNotNull()))
-    if width is None:
-        width = scan.chunk_width(rows, "__ms", rows_per_chunk, ["__key"])
-    elif not isinstance(width, Column):
-        width = F.lit(int(width))
-    rows = rows.withColumn("__chunk", floor_div("__ms", width))
+    rows = scan.with_chunks(rows, ["__key"], "__ms", rows_per_chunk, quantiles)
 
     earlier = (Window.partitionBy("__key").orderBy("__chunk")
                .rowsBetween(Window.unboundedPreceding, -1))
-    last_before = (rows.groupBy("__key", "__chunk").agg(F.max("__ms").alias("__last"))
+    last_before = (rows.groupBy("__key", "__chunk")
+                   .agg(F.max("__ms").alias("__last"), F.min("__ms").alias("__first"))
                    .select("__key", "__chunk",
                            F.max("__last").over(earlier).alias("__v"),
-                           (F.col("__chunk") * width - F.lit(1)).alias("__ms"),
+                           (F.col("__first") - F.lit(1)).alias("__ms"),
                            F.lit(True).alias("__carry")))
     both = (rows.withColumn("__v", F.col("__ms")).withColumn("__carry", F.lit(False))
             .unionByName(last_before, allowMissingColumns=True))

@@ -130,25 +130,24 @@ SESSIONIZE_TOUCHING_SQL = _sessions_sql(">", _VALUES)
 SESSION_STATS_SQL = _sessions_sql(">=", "count(*) AS count, min(random) AS min, max(random) AS max")
 
 
-def tick_width(ticks: DataFrame) -> Column:
-    """Session chunk width over the ticks' instants, from the ticks as read."""
-    return scan.chunk_width(ticks.select(epoch_millis("fired_at").alias("__ms"))
-                            .where(F.col("__ms").isNotNull()), "__ms")
+def tick_quantiles(ticks: DataFrame) -> Column:
+    """Quantiles of the ticks' instants in epoch ms, from the ticks as read."""
+    return scan.order_quantiles(ticks.select(epoch_millis("fired_at").alias("__ms")), "__ms")
 
 
 def tick_sessions(ticks: DataFrame, gap_ms: int = SESSION_GAP_MS,
-                  width: Column | None = None) -> DataFrame:
+                  quantiles: Column | None = None) -> DataFrame:
     """Sessions of keyed ticks: ``key, start, end, values, line``."""
     keyed = keyed_ticks(ticks)
     out = sessions.sessionize(keyed, "key", F.timestamp_millis("ms"), gap_ms,
-                              aggregates={"values": ("values", "value")}, width=width)
+                              aggregates={"values": ("values", "value")}, quantiles=quantiles)
     return out.withColumn("line", session_line("key", "values"))
 
 
 def session_job_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ticks grouped into 50 ms sessions per instant-hash key, one line each."""
     ticks = _ticks(spark, data_dir)
-    return tick_sessions(dedupe_by(ticks, "tick_id"), width=tick_width(ticks))
+    return tick_sessions(dedupe_by(ticks, "tick_id"), quantiles=tick_quantiles(ticks))
 
 
 def session_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -198,7 +197,8 @@ def session_sizes_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = _ticks(spark, data_dir)
     sessions_ = sessions.sessionize(keyed_ticks(dedupe_by(ticks, "tick_id")), "key",
                                     F.timestamp_millis("ms"), SESSION_GAP_MS,
-                                    aggregates={"size": ("count", None)}, width=tick_width(ticks))
+                                    aggregates={"size": ("count", None)},
+                                    quantiles=tick_quantiles(ticks))
     return (sessions_.groupBy("key", "size")
             .agg(F.count(F.lit(1)).alias("sessions")))
 
@@ -214,7 +214,7 @@ def tick_gaps(ticks: DataFrame, interval_ms: int = TICK_INTERVAL_MS,
     rows = (dedupe_by(ticks, "tick_id")
             .select("generator", epoch_millis("fired_at").alias("ms")).distinct())
     prev = scan.running(rows, ["generator"], "ms", [Measure("prev", "max", "ms")],
-                        frame="exclusive", width=tick_width(ticks))
+                        frame="exclusive", quantiles=tick_quantiles(ticks))
     d = F.col("ms") - F.col("prev")
     gaps = prev.where((d > interval_ms) & (d <= pause_ms))
     return gaps.select("generator", F.timestamp_millis("prev").alias("before"),

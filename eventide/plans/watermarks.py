@@ -48,13 +48,17 @@ FROM m WHERE event_ts < wm
 
 def late_row_quarantine_job(spark: SparkSession, data_dir: str,
                             out: str | None = None) -> DataFrame:
-    """Write on-time events to the main table and late ones to a quarantine; return the late."""
+    """Set late events aside from on-time ones, and return the late ones.
+
+    All events go to ``<out>/events`` in one write, in the folders ``late=false``
+    (the main table) and ``late=true`` (the quarantine).
+    """
     out = out or scratch_path(spark, "late-rows")
     marked = watermarks.bounded_watermark(_events(spark, data_dir))
-    watermarks.on_time_rows(marked).drop("watermark", "is_late") \
-        .write.mode("overwrite").parquet(f"{out}/on_time")
-    watermarks.late_rows(marked).write.mode("overwrite").parquet(f"{out}/late")
-    return spark.read.parquet(f"{out}/late").select(
+    marked.withColumn("late", F.coalesce("is_late", F.lit(False))) \
+        .write.mode("overwrite").partitionBy("late").parquet(f"{out}/events")
+    events = spark.read.schema(marked.schema.add("late", "boolean")).parquet(f"{out}/events")
+    return watermarks.late_rows(events.where("late")).select(
         "seq", "bucket", "random", "source", "event_ts", "watermark", "lateness_ms")
 
 

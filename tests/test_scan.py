@@ -40,7 +40,8 @@ def test_seed_precedes_rows_and_seed_only_keys_emit_nothing(spark):
                                  "bucket string, count long, min long, max long")
     got = running(df, ["bucket"], "seq", [Measure("count", "count"),
                                           Measure("min", "min", "random"),
-                                          Measure("max", "max", "random")], seed=seed, width=2)
+                                          Measure("max", "max", "random")], seed=seed,
+                  rows_per_chunk=1)
     assert sorted(tuple(r) for r in got.collect()) == [
         (5, "a", 7, 4, 3, 9), (6, "a", None, 5, 3, 9), (7, "b", 1, 1, 1, 1)]
 
@@ -50,12 +51,24 @@ def test_empty_input(spark):
     assert running(df, ["bucket"], "seq", MEASURES[:1]).count() == 0
 
 
-def test_width_spans_everything_unless_a_key_is_hot(spark):
-    small = spark.createDataFrame([(k, t) for k in range(4) for t in range(0, 40, 10)],
-                                  "k long, t long")
-    whole = small.select(scan.chunk_width(small, "t", 8, ["k"]).alias("w")).first()["w"]
-    narrow = small.select(scan.chunk_width(small, "t", 8).alias("w")).first()["w"]
-    assert whole >= 31 > narrow
-    hot = small.unionByName(spark.createDataFrame([(0, t) for t in range(40)], "k long, t long"))
-    assert hot.select(scan.chunk_width(hot, "t", 8, ["k"]).alias("w")).first()["w"] \
-        == hot.select(scan.chunk_width(hot, "t", 8).alias("w")).first()["w"]
+def test_an_outlying_position_leaves_the_chunks_even(spark):
+    df = spark.range(100_000).union(spark.range(10**12, 10**12 + 1)).select(
+        F.col("id").alias("seq"), F.lit("hot").alias("bucket"), (F.col("id") % 97).alias("random"))
+    sizes = scan.with_chunks(df, ["bucket"], "seq", 1000).groupBy("__chunk").count()
+    largest, chunks = sizes.agg(F.max("count"), F.count("*")).first()
+    assert largest <= 2000 and chunks >= 90
+    got = running(df, ["bucket"], "seq", MEASURES, rows_per_chunk=1000)
+    assert got.exceptAll(plain(df, "rows").select(got.columns)).count() == 0
+
+
+def test_only_keys_above_the_bound_are_cut(spark):
+    df = spark.range(2000).select(F.col("id").alias("t"),
+                                  F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"))
+    chunks = {r["k"]: r["n"] for r in scan.with_chunks(df, ["k"], "t", 100).groupBy(
+        (F.col("k") == 0).alias("k")).agg(F.countDistinct("__chunk").alias("n")).collect()}
+    assert chunks[True] >= 15
+
+
+def test_chunks_of_rows_without_an_order_value(spark):
+    df = spark.createDataFrame([(None, "a"), (3, "a")], "t long, k string")
+    assert scan.with_chunks(df, ["k"], "t", 1).count() == 2
