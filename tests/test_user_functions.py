@@ -1,10 +1,11 @@
 """User functions see exact integers, and results do not depend on the session's zone."""
 
 import pandas as pd
+import pytest
 
 from eventide.operators.user import flat_map_records, map_records
-from eventide.plans import events, watermarks
-from helpers import rows
+from eventide.plans import events, user, watermarks
+from helpers import assert_matches_sql, rows
 
 LARGE = 2 ** 53 + 1
 
@@ -20,6 +21,12 @@ def test_flat_map_emits_any_number_of_records(spark):
     assert sorted(r.n for r in out.collect()) == [1, 3, 3, 3]
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_fan_out_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(user.fan_out_table(spark, data_dir), data_dir, user.FAN_OUT_SQL)
+
+
 def test_times_are_utc_in_any_session(spark, small_dir):
     jobs = (events.sessions_table, events.backfill_resume_table, watermarks.approx_keys_table)
     expected = [rows(job(spark, small_dir)) for job in jobs]
