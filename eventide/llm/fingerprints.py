@@ -4,9 +4,10 @@ A fingerprint has 128 bits. Each pair of neighbouring words is hashed, and each
 hash votes on every bit, up or down, as often as the pair occurs. Texts that
 share most of their word pairs differ in few bits.
 
-To find fingerprints within ``radius`` bits of each other, the bits are cut into
-``radius + 1`` blocks. At least one block of such a pair is equal, so one table
-per block, with that block moved to the front as the key, finds them all.
+Two fingerprints within ``radius`` bits of each other are found by keys. The bits
+are cut into ``radius // 3 + 1`` spans, so that such a pair has a span with at
+most two differing bits. Each span has four parts, of which at least two are then
+equal: one table for every two parts of a span, keyed by their bits, finds all pairs.
 """
 
 from __future__ import annotations
@@ -14,19 +15,24 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import components, save
 from eventide.llm.words import hashed_words, mix64, slices
 
 BITS = 128
-RADIUS = 3
+# Nine in ten pairs of different texts whose sets of 5-word shingles have a Jaccard
+# similarity of 0.75 or more are within 17 bits (median 13); unrelated texts are
+# hardly ever within 35.
+RADIUS = 17
+# Up to so many fingerprints under one key are compared all at once.
+AT_ONCE = 1024
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
@@ -133,50 +139,91 @@ def edit_trial(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     return rows.where("side is null").drop("task", "side", "text").union(edges).withColumnRenamed("doc_id", key)
 
 
-def _block(fingerprint: Column, number: int, blocks: int) -> Column:
-    digits = BITS // 4
-    start, end = number * digits // blocks, (number + 1) * digits // blocks
-    return F.substring(fingerprint, start + 1, end - start)
+def table_keys(prints: np.ndarray, radius: int) -> np.ndarray:
+    """One column of keys per table; rows of 16 bytes within ``radius`` bits agree in one at least."""
+    spans = radius // 3 + 1
+    bounds = np.arange(4 * spans + 1) * BITS // (4 * spans)
+    bits = np.unpackbits(prints, axis=1)
+    parts = [bits[:, start:end] @ (np.uint64(1) << np.arange(end - start, dtype=np.uint64))
+             for start, end in zip(bounds[:-1], bounds[1:])]
+    pairs = [(4 * span + i, 4 * span + j) for span in range(spans) for i, j in combinations(range(4), 2)]
+    return np.stack([mix64(mix64(parts[i] + np.uint64(number << 32)) + parts[j])
+                     for number, (i, j) in enumerate(pairs)], 1)
 
 
-def distance(a: str, b: str) -> Column:
-    """Differing bits of two fingerprints in hexadecimal."""
-    def word(name: str, at: int) -> Column:
-        return F.conv(F.substring(name, at * 8 + 1, 8), 16, 10).cast("long")
-    return reduce(Column.__add__, [F.bit_count(word(a, i).bitwiseXOR(word(b, i)))
-                                   for i in range(BITS // 32)])
+def near_links(ids: np.ndarray, words: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what steps of at most ``radius`` bits connect, one per id at most.
+
+    ``words`` has two unsigned 64-bit halves per id. Ids that are reached are not compared
+    with each other again, so many near copies cost little more than their number.
+    """
+    if len(ids) <= AT_ONCE:
+        apart = sum(np.bitwise_count(half[:, None] ^ half) for half in words.T)
+        paired = (apart <= radius).sum(1) > 1
+        ids, words = ids[paired], words[paired]
+    one, two = [ids[:0]], [ids[:0]]
+    reached: list[int] = []
+    left = np.arange(len(ids))
+    while len(left):
+        if reached:
+            at = reached.pop()
+        else:
+            at, left = left[0], left[1:]
+        near = np.bitwise_count(words[left] ^ words[at]).sum(1) <= radius
+        if near.any():
+            found = left[near]
+            one.append(np.full(len(found), ids[at]))
+            two.append(ids[found])
+            reached.extend(found)
+            left = left[~near]
+    return np.concatenate(one), np.concatenate(two)
 
 
 def near_groups(rows: DataFrame, radius: int = RADIUS, key: str = "doc_id") -> DataFrame:
     """``fingerprint, near_id``: the smallest key that steps of at most ``radius`` bits reach.
 
-    Equal fingerprints count as one. Those in a table next to their key's first
-    fingerprint are grouped first; only keys that several groups have are then
-    compared in pairs.
+    Equal fingerprints count as one.
     """
-    distinct = save(rows.groupBy("fingerprint").agg(F.min(key).alias("id")), "fingerprints")
-    tables = distinct.select("id", "fingerprint", F.explode(F.array(*[
-        F.concat(F.lit(f"{i}:"), _block(F.col("fingerprint"), i, radius + 1))
-        for i in range(radius + 1)])).alias("block"))
-    heads = tables.groupBy("block").agg(F.min(F.struct("id", "fingerprint")).alias("head"),
-                                        F.count("*").alias("n")).where("n > 1").select(
-        "block", F.col("head.id").alias("a"), F.col("head.fingerprint").alias("x"))
-    stars = save(tables.join(heads, "block").where("id <> a").where(distance("fingerprint", "x") <= radius)
-                 .select("a", F.col("id").alias("b")).distinct(), "near-links")
-    groups = distinct.select("id", "fingerprint").join(
-        components(stars), "id", "left").select("id", "fingerprint",
-                                                F.coalesce("component", "id").alias("group"))
-    groups = save(groups, "near-groups")
-    placed = tables.join(groups.select("id", "group"), "id")
-    mixed = placed.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high")).where(
-        "low <> high").select("block")
-    placed = placed.join(mixed, "block")
-    one, two = (placed.select("block", F.col("fingerprint").alias(x), F.col("group").alias(g))
-                for x, g in (("x", "a"), ("y", "b")))
-    links = one.join(two, "block").where("a < b").where(distance("x", "y") <= radius).select("a", "b")
-    merged = components(links).withColumnRenamed("id", "group")
-    return groups.join(merged, "group", "left").select(
-        "fingerprint", F.coalesce("component", "group").alias("near_id"))
+    distinct = save(rows.groupBy("fingerprint").agg(F.min(key).cast("long").alias("id")), "fingerprints")
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            prints = np.frombuffer(bytes.fromhex("".join(batch.column(1).to_pylist())),
+                                   np.uint8).reshape(-1, BITS // 8)
+            keys = table_keys(prints, radius)
+            columns = [batch.column(0).to_numpy(), *prints.view(np.int64).T]
+            for table in keys.T:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.ascontiguousarray(c)) for c in (table.view(np.int64), *columns)],
+                    ["key", "id", "high", "low"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            group = np.concatenate(parts)
+            if len(group) > 1:
+                one, two = near_links(group[:, 1], group[:, 2:].astype(np.uint64), radius)
+                if len(one):
+                    yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two)], ["a", "b"])
+
+        held: list[np.ndarray] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            values = np.stack([c.to_numpy() for c in batch.columns], 1)
+            for part in np.split(values, np.flatnonzero(np.diff(values[:, 0])) + 1):
+                if held and held[0][0, 0] != part[0, 0]:
+                    yield from links(held)
+                    held = []
+                held.append(part)
+        if held:
+            yield from links(held)
+
+    tables = distinct.select("id", "fingerprint").mapInArrow(spread, "key long, id long, high long, low long")
+    links = tables.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long")
+    return distinct.join(components(links), "id", "left").select(
+        "fingerprint", F.coalesce("component", "id").alias("near_id"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,12 +144,13 @@ def test_fingerprints_compare_with_the_next_document(docs):
     assert rows[7].fingerprint == rows[8].fingerprint and rows[8].near_next == 1
 
 
-def test_near_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("radius", [3, fingerprints.RADIUS])
+def test_near_groups_equal_all_pairs(spark, radius):
     rng = np.random.default_rng(5)
     values = [int.from_bytes(rng.bytes(16)) for _ in range(8)]
     for v in list(values):
         for _ in range(12):
-            v ^= sum(1 << int(b) for b in set(rng.integers(0, 128, 2)))
+            v ^= sum(1 << int(b) for b in set(rng.integers(0, 128, radius - 1 + int(rng.integers(0, 4)))))
             values.append(v)
     parent = list(range(len(values)))
 
@@ -160,15 +161,29 @@ def test_near_groups_equal_all_pairs(spark):
 
     for i, a in enumerate(values):
         for j, b in enumerate(values[:i]):
-            if (a ^ b).bit_count() <= 3:
+            if (a ^ b).bit_count() <= radius:
                 low, high = sorted((root(i), root(j)))
                 parent[high] = low
     df = spark.createDataFrame([(i, f"{v:032x}") for i, v in enumerate(values)],
                                "doc_id long, fingerprint string")
-    got = {r.fingerprint: r.near_id for r in fingerprints.near_groups(df).collect()}
+    got = {r.fingerprint: r.near_id for r in fingerprints.near_groups(df, radius).collect()}
     assert got == {f"{v:032x}": root(i) for i, v in enumerate(values)}
 
 
+def test_edited_texts_are_near(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(20):  # made-up texts, each with a copy in which a few words are replaced
+        text = [f"word{n}" for n in rng.integers(0, 2000, 400)]
+        edited = list(text)
+        for at in range(20, 400, 80):
+            edited[at] = "edited"
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(edited))]
+    trial = fingerprints.edit_trial(spark.createDataFrame(rows, "doc_id long, text string"))
+    near = trial.join(fingerprints.near_groups(trial), "fingerprint")
+    assert {r.doc_id: r.near_id for r in near.collect()} == {i: i - i % 2 for i in range(40)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = np.random.default_rng(1)
     words = [f"word{i}" for i in range(300)]
