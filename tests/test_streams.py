@@ -160,6 +160,21 @@ def test_process_keyed_equals_running_stats(spark, odd_dir):
     assert_matches_sql(got, odd_dir, stat_plans.RUNNING_STATS_SQL)
 
 
+def test_process_keyed_holds_a_part_of_a_hot_key(spark, small_dir):
+    from eventide.plans import user
+    events = read_table(spark, small_dir, "bucket_events")
+    count = events.count()
+    hot = events.groupBy("bucket").count().agg(F.max("count")).first()[0]
+
+    def bounded(key, batch, state):
+        if len(batch) > hot / 2:
+            raise ValueError(f"{len(batch)} of {hot} rows of a key at once")
+        return user.running_statistics_fn(key, batch, state)
+
+    got = user.process_keyed_stream(spark, small_dir, bounded, rows_per_batch=-(-count // 3))
+    assert_matches_sql(got, small_dir, stat_plans.RUNNING_STATS_SQL)
+
+
 def test_map_records_one_per_record(spark, odd_dir):
     from eventide.plans import user
     got = user.map_records_table(spark, odd_dir)
