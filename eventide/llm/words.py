@@ -61,4 +61,24 @@ def hashed_words(texts: pa.Array, stems: tuple[int, ...] = ()
     return bounds, hashes, heads
 
 
+def whole_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """``(bounds, words)``: text ``i`` has ``words[bounds[i]:bounds[i + 1]]``, unchanged.
+
+    Words are runs of anything but ASCII white space. Null texts have none.
+    """
+    parts = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.string()), ""))
+    offsets = parts.offsets.to_numpy()
+    words = parts.flatten()
+    real = pc.greater(pc.binary_length(words), 0)
+    bounds = np.concatenate([[0], np.cumsum(real.to_numpy(False))])[offsets - offsets[0]]
+    return bounds, words.filter(real)
+
+
+def joined_words(bounds: np.ndarray, words: pa.Array, keep: np.ndarray) -> pa.Array:
+    """The words of each text for which ``keep`` is true, joined by one space."""
+    ends = np.concatenate([[0], np.cumsum(keep)])[bounds]
+    kept = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.filter(pa.array(keep, pa.bool_())))
+    return pc.binary_join(kept, " ")
+
+
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’¿¡…–—"
