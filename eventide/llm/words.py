@@ -74,6 +74,12 @@ def whole_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return bounds, words.filter(real)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every word, taken once for each distinct one."""
+    coded = words.dictionary_encode()
+    return _hashes(coded.dictionary)[coded.indices.to_numpy(False)] if len(words) else np.zeros(0, np.uint64)
+
+
 def joined_words(bounds: np.ndarray, words: pa.Array, keep: np.ndarray) -> pa.Array:
     """The words of each text for which ``keep`` is true, joined by one space."""
     ends = np.concatenate([[0], np.cumsum(keep)])[bounds]
