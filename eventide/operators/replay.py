@@ -87,7 +87,7 @@ def gap_report(reads: DataFrame, rows_per_chunk: int = scan.ROWS_PER_CHUNK) -> D
     positions = reads.select(*POSITION).distinct()
     prev = scan.running(positions, ["split_idx"], "seq", [Measure("prev", "max", "seq")],
                         frame="exclusive", rows_per_chunk=rows_per_chunk,
-                        quantiles=scan.order_quantiles(reads, "seq"))
+                        sizes=reads)
     gaps = prev.where(F.col("seq") - F.col("prev") > 1)
     return gaps.select("split_idx", (F.col("prev") + 1).alias("first_missing"),
                        (F.col("seq") - 1).alias("last_missing"),

@@ -1,8 +1,9 @@
 """Running aggregates in arrival order that stay parallel under key skew.
 
-A plain ``Window.partitionBy(key).orderBy(order)`` sends every row of a key to
-one task. When one key holds a large share of the data that task holds it
-too. This module computes the same running values as a two-level prefix scan:
+``Window.partitionBy(key).orderBy(order)`` sends every row of a key to one task.
+That is the best plan while keys are small, and the one used then. A key with more than
+``rows_per_chunk`` rows would hold its task up (or not fit), so its rows are
+cut into chunks and the same running values come from a two-level prefix scan:
 
 1. Cut the order axis into chunks and aggregate each ``(key, chunk)`` to one
    row (map-side partial aggregation, so only small rows are shuffled).
@@ -12,12 +13,12 @@ too. This module computes the same running values as a two-level prefix scan:
    window over ``(key, chunk)``. A hot key is spread over as many tasks as it
    has chunks, and no join is needed.
 
-Chunks hold about equal numbers of rows, wherever those lie on the order axis:
-a row's rank is estimated from quantiles of the order column, and every
-``rows_per_chunk`` ranks make a chunk. An outlying position therefore leaves
-the other chunks as they are. Only keys with more rows than that are cut (and
-the few that share a hash group with one), so that small keys do not get a
-summary and a carry-in row for nearly every row.
+Rows per key are counted first, which reads the key columns only. Chunks hold
+about equal numbers of rows, wherever those lie on the order axis: a row's rank
+is estimated from quantiles of the order column, and every ``rows_per_chunk``
+ranks make a chunk. An outlying position therefore leaves the other chunks as
+they are. Keys below the bound (but for the few that share a hash group with a
+larger one) stay whole.
 """
 
 from __future__ import annotations
@@ -68,45 +69,45 @@ def _key_group(keys: list[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_KEY_GROUPS)).cast("int")
 
 
-def _groups_to_cut(df: DataFrame, keys: list[str], rows_per_chunk: int) -> Column:
-    """For each hash group, whether one of its keys has more than ``rows_per_chunk`` rows."""
+def large_key_groups(df: DataFrame, keys: list[str], rows_per_chunk: int) -> list[int]:
+    """Hash groups of the keys that have more than ``rows_per_chunk`` rows, mostly none.
+
+    Runs one aggregate over the key columns; at most ``_KEY_GROUPS`` numbers come back.
+    """
     large = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-             .where(F.col("__n") > rows_per_chunk)
-             .select(F.collect_set(_key_group(keys)).alias("g")))
-    every = F.sequence(F.lit(0), F.lit(_KEY_GROUPS - 1))
-    return large.select(F.transform(every, lambda g: F.array_contains("g", g))).scalar()
+             .where(F.col("__n") > rows_per_chunk).select(_key_group(keys).alias("g")).distinct())
+    return sorted(r["g"] for r in large.collect())
 
 
-def with_chunks(df: DataFrame, keys: list[str], order: str,
-                rows_per_chunk: int = ROWS_PER_CHUNK,
-                quantiles: Column | None = None) -> DataFrame:
+def with_chunks(df: DataFrame, keys: list[str], order: str, rows_per_chunk: int = ROWS_PER_CHUNK, *,
+                sizes: DataFrame | None = None, groups: list[int] | None = None) -> DataFrame:
     """Add ``__chunk``, which never falls as ``order`` rises, to every row.
 
-    Rows with equal order value share a chunk. ``quantiles`` is
-    :func:`order_quantiles` of ``df`` by default. Where ``df`` comes out of a
-    shuffle (deduplicated rows, say), pass that of the input before it; it
-    would otherwise run the shuffle again. All keys are then cut, for the same reason.
+    Rows with equal order value share a chunk. ``groups`` are the
+    :func:`large_key_groups`; only their keys are cut. Where ``df`` comes out of
+    a shuffle (deduplicated rows, say), ``sizes`` is a table with the same key
+    and order columns before it, so that measuring does not run the shuffle again.
     """
+    sizes = df if sizes is None else sizes
+    groups = large_key_groups(sizes, keys, rows_per_chunk) if groups is None else groups
+    whole = F.lit(0).cast("long")
+    if not groups:
+        return df.withColumn("__chunk", whole)
     at = F.col("__q.at")
     position = F.col(order).cast("long")
-    out = (df.withColumn("__q", quantiles if quantiles is not None
-                         else order_quantiles(df, order))
-           .withColumn("__below", F.lit(0)))
-    step = _QUANTILES // 2
-    while step:  # binary search for the last quantile at or below the row
-        out = out.withColumn("__below", F.col("__below") + F.when(
-            F.get(at, F.col("__below") + step) <= position, step).otherwise(0))
-        step //= 2
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(_QUANTILES.bit_length() - 1))])
+    # Binary search for the last quantile at or below the row.
+    below = F.aggregate(steps, F.lit(0), lambda found, step: found + F.when(
+        F.get(at, found + step) <= position, step).otherwise(0))
+    out = df.withColumn("__q", order_quantiles(sizes, order)).withColumn("__below", below)
     low = F.get(at, F.col("__below")).cast("double")
     high = F.get(at, F.col("__below") + 1).cast("double")
     part = F.when(high > low, (position - low) / (high - low)).otherwise(0.0)
     part = F.least(F.greatest(part, F.lit(0.0)), F.lit(1.0))
     rank = (F.col("__below") + part) * F.col("__q.n") / F.lit(float(_QUANTILES))
     chunk = F.coalesce(F.floor(rank / F.lit(float(rows_per_chunk))), F.lit(0)).cast("long")
-    if quantiles is None:
-        cut = F.get(_groups_to_cut(df, keys, rows_per_chunk), _key_group(keys))
-        chunk = F.when(cut, chunk).otherwise(F.lit(0).cast("long"))
-    return out.withColumn("__chunk", chunk).drop("__q", "__below")
+    cut = _key_group(keys).isin(groups)
+    return out.withColumn("__chunk", F.when(cut, chunk).otherwise(whole)).drop("__q", "__below")
 
 
 def _partial(m: Measure, order: Column) -> Column:
@@ -131,15 +132,15 @@ def _combine(m: Measure, c: str, w) -> Column:
 
 
 def running(df: DataFrame, keys: list[str], order: str, measures: list[Measure], *,
-            frame: str = "rows", seed: DataFrame | None = None,
-            quantiles: Column | None = None,
-            rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+            frame: str = "rows", ties: tuple[str, ...] = (), seed: DataFrame | None = None,
+            sizes: DataFrame | None = None, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Add running ``measures`` per ``keys`` in ``order`` to every row of ``df``.
 
     ``frame`` picks which earlier rows a row sees:
 
-    * ``"rows"``: itself and all rows before it (rows with equal order value
-      are taken in some order, so they must be interchangeable);
+    * ``"rows"``: itself and all rows before it; rows with equal order value
+      follow each other by the columns ``ties``, nulls first (rows equal in
+      these too are taken in some order, so they must be interchangeable);
     * ``"inclusive"``: all rows with order value <= its own;
     * ``"exclusive"``: all rows with order value < its own.
 
@@ -149,39 +150,42 @@ def running(df: DataFrame, keys: list[str], order: str, measures: list[Measure],
     ``order`` must be an integral column without nulls; null keys form one
     group. A count over no rows is 0, the other measures are null.
 
-    ``rows_per_chunk`` and ``quantiles`` are those of :func:`with_chunks`.
+    ``rows_per_chunk`` and ``sizes`` are those of :func:`with_chunks`.
     """
     if frame not in ("rows", "inclusive", "exclusive"):
         raise ValueError(f"unknown frame {frame!r}")
-    order_col = F.col(order)
+    order_col = F.struct(order, *ties) if ties else F.col(order)
     tmp = {m.name: f"__{m.name}" for m in measures}
-    data = with_chunks(df, keys, order, rows_per_chunk, quantiles)
+    groups = large_key_groups(df if sizes is None else sizes, keys, rows_per_chunk)
+    within = [*keys, "__chunk"] if groups else keys
+    data = with_chunks(df, keys, order, rows_per_chunk, sizes=sizes, groups=groups) if groups else df
 
-    summary = data.groupBy(*keys, "__chunk").agg(
-        (F.min(order_col) - F.lit(1)).cast("long").alias("__ord"),
-        *[_partial(m, order_col).alias(tmp[m.name]) for m in measures])
-    if seed is not None:
-        summary = summary.unionByName(seed.select(
-            *keys, F.lit(_SEED_CHUNK).cast("long").alias("__chunk"),
-            F.lit(None).cast("long").alias("__ord"),
-            *[F.col(m.name).cast("long" if m.kind == "count" else summary.schema[tmp[m.name]].dataType)
-              .alias(tmp[m.name]) for m in measures]))
-
-    before = (Window.partitionBy(*keys).orderBy("__chunk")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (summary
-             .select(*keys, "__chunk", "__ord",
-                     *[_combine(m, tmp[m.name], before).alias(tmp[m.name]) for m in measures])
-             .where(F.col("__chunk") != F.lit(_SEED_CHUNK))
-             .withColumn("__carry", F.lit(True)))
-
-    rows = data.withColumn("__carry", F.lit(False)).withColumn("__ord", order_col.cast("long"))
+    rows = data.withColumn("__ord", F.col(order).cast("long"))
     for m in measures:
         rows = rows.withColumn(tmp[m.name], F.lit(1).cast("long") if m.kind == "count"
                                else F.col(m.value))
-    both = rows.unionByName(carry, allowMissingColumns=True)
-
-    spec = Window.partitionBy(*keys, "__chunk").orderBy("__ord")
+    carry = None
+    if seed is not None:
+        carry = seed.select(
+            *keys, F.lit(_SEED_CHUNK).cast("long").alias("__chunk"), F.lit(None).cast("long").alias("__ord"),
+            *[F.col(m.name).cast(rows.schema[tmp[m.name]].dataType).alias(tmp[m.name]) for m in measures])
+    if groups:
+        summary = data.groupBy(*within).agg(
+            (F.min(order) - F.lit(1)).cast("long").alias("__ord"),
+            *[_partial(m, order_col).alias(tmp[m.name]) for m in measures])
+        before = (Window.partitionBy(*keys).orderBy("__chunk")
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        carry = ((summary if carry is None else summary.unionByName(carry))
+                 .select(*within, "__ord",
+                         *[_combine(m, tmp[m.name], before).alias(tmp[m.name]) for m in measures])
+                 .where(F.col("__chunk") != F.lit(_SEED_CHUNK)))
+    elif carry is not None:
+        carry = carry.drop("__chunk")
+    if carry is not None:
+        rows = rows.withColumn("__carry", F.lit(False)).unionByName(
+            carry.withColumn("__carry", F.lit(True)), allowMissingColumns=True)
+
+    spec = Window.partitionBy(*within).orderBy("__ord", *(ties if frame == "rows" else ()))
     if frame == "rows":
         spec = spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     elif frame == "inclusive":
@@ -189,10 +193,12 @@ def running(df: DataFrame, keys: list[str], order: str, measures: list[Measure],
     else:
         spec = spec.rangeBetween(Window.unboundedPreceding, -1)
 
-    out = both
+    out = rows
     for m in measures:
         value = _combine(m, tmp[m.name], spec)
         if m.kind == "count":
             value = F.coalesce(value, F.lit(0).cast("long"))
         out = out.withColumn(m.name, value)
-    return out.where(~F.col("__carry")).drop("__carry", "__ord", "__chunk", *tmp.values())
+    if carry is not None:
+        out = out.where(~F.col("__carry"))
+    return out.drop("__carry", "__ord", "__chunk", *tmp.values())

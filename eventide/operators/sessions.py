@@ -6,8 +6,9 @@ session, so windows ``[first, last + gap)`` that only touch stay apart. With
 ``merge_touching=True`` a new session starts only when the gap exceeds
 ``gap`` (Spark's ``session_window`` rule).
 
-The instant axis is cut into chunks (see :mod:`eventide.operators.scan`) and
-only one shuffle moves the events themselves:
+One window per key marks where sessions start, and one shuffle moves the events.
+If a key has too many events for one task, the instant axis is cut into chunks
+(see :mod:`eventide.operators.scan`), still with one shuffle of the events:
 
 1. Per ``(key, chunk)`` the last instant (map-side aggregate); a window over
    these small rows gives each chunk the last instant of the chunks before it.
@@ -62,7 +63,7 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
                aggregates: dict[str, tuple[str, str | None]] | None = None,
                merge_touching: bool = False,
                rows_per_chunk: int = scan.ROWS_PER_CHUNK,
-               quantiles: Column | None = None) -> DataFrame:
+               sizes: DataFrame | None = None) -> DataFrame:
     """One row per session: ``key, start, end`` and the requested aggregates.
 
     ``ts`` is truncated to whole milliseconds; rows with a null ``ts`` are left
@@ -71,8 +72,8 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
     duplicates kept) or ``distinct_values`` (sorted, distinct); default is
     ``{"count": ("count", None)}``. ``end`` is the last instant plus the gap.
 
-    ``rows_per_chunk`` and ``quantiles`` (of the instants in epoch ms) are those
-    of :func:`eventide.operators.scan.with_chunks`.
+    ``rows_per_chunk`` and ``sizes`` (a table with the columns that ``key`` and
+    ``ts`` read) are those of :func:`eventide.operators.scan.with_chunks`.
     """
     aggregates = aggregates or {"count": ("count", None)}
     for kind, _ in aggregates.values():
@@ -81,33 +82,45 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
     k = F.col(key) if isinstance(key, str) else key
     t = F.col(ts) if isinstance(ts, str) else ts
     values = sorted({c for _, c in aggregates.values() if c})
-    rows = (df.select(k.alias("__key"), epoch_millis(t).alias("__ms"), *values)
-            .where(F.col("__ms").isNotNull()))
-    rows = scan.with_chunks(rows, ["__key"], "__ms", rows_per_chunk, quantiles)
-
-    earlier = (Window.partitionBy("__key").orderBy("__chunk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    last_before = (rows.groupBy("__key", "__chunk")
-                   .agg(F.max("__ms").alias("__last"), F.min("__ms").alias("__first"))
-                   .select("__key", "__chunk",
-                           F.max("__last").over(earlier).alias("__v"),
-                           (F.col("__first") - F.lit(1)).alias("__ms"),
-                           F.lit(True).alias("__carry")))
-    both = (rows.withColumn("__v", F.col("__ms")).withColumn("__carry", F.lit(False))
-            .unionByName(last_before, allowMissingColumns=True))
-
-    within = Window.partitionBy("__key", "__chunk").orderBy("__ms")
-    prev = F.max("__v").over(within.rangeBetween(Window.unboundedPreceding, -1))
-    marked = both.withColumn("__prev", prev).where(~F.col("__carry"))
+
+    def instants(events: DataFrame, *columns: str) -> DataFrame:
+        return (events.select(k.alias("__key"), epoch_millis(t).alias("__ms"), *columns)
+                .where(F.col("__ms").isNotNull()))
+
+    rows = instants(df, *values)
+    sizes = rows if sizes is None else instants(sizes)
+    groups = scan.large_key_groups(sizes, ["__key"], rows_per_chunk)
+    rows = scan.with_chunks(rows, ["__key"], "__ms", rows_per_chunk, sizes=sizes, groups=groups)
+    parts = ["__key", "__chunk"] if groups else ["__key"]
+    within = Window.partitionBy(*parts).orderBy("__ms")
+    if groups:
+        earlier = (Window.partitionBy("__key").orderBy("__chunk")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        last_before = (rows.groupBy("__key", "__chunk")
+                       .agg(F.max("__ms").alias("__last"), F.min("__ms").alias("__first"))
+                       .select("__key", "__chunk",
+                               F.max("__last").over(earlier).alias("__v"),
+                               (F.col("__first") - F.lit(1)).alias("__ms"),
+                               F.lit(True).alias("__carry")))
+        both = (rows.withColumn("__v", F.col("__ms")).withColumn("__carry", F.lit(False))
+                .unionByName(last_before, allowMissingColumns=True))
+        prev = F.max("__v").over(within.rangeBetween(Window.unboundedPreceding, -1))
+        marked = both.withColumn("__prev", prev).where(~F.col("__carry"))
+    else:
+        # Events at one instant are no gap apart, so the row before will do.
+        marked = rows.withColumn("__prev", F.lag("__ms").over(within))
     gap = F.col("__ms") - F.col("__prev")
     starts_here = F.col("__prev").isNull() | ((gap > gap_ms) if merge_touching else (gap >= gap_ms))
     marked = marked.withColumn("__start_at", F.when(starts_here, F.col("__ms")))
-    marked = marked.withColumn(
-        "__local", F.max("__start_at").over(within.rangeBetween(Window.unboundedPreceding, 0)))
+    marked = marked.withColumn("__local", F.max("__start_at").over(
+        within.rangeBetween(Window.unboundedPreceding, 0) if groups
+        else within.rowsBetween(Window.unboundedPreceding, 0)))
 
     pieces = marked.groupBy("__key", "__chunk", "__local").agg(
         F.max("__ms").alias("__last"),
         *[_partial(kind, c).alias(f"__p_{name}") for name, (kind, c) in aggregates.items()])
+    if not groups:
+        return _finished(pieces.withColumn("__session", F.col("__local")), aggregates, gap_ms)
     # The latest start of each chunk, on every piece of the chunk (the pieces
     # are already partitioned by key and chunk, so this adds no shuffle).
     pieces = pieces.withColumn(
@@ -125,7 +138,12 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
                 .unionByName(pieces.where(~edge).withColumn("__session", F.col("__local")))
                 .drop("__chunk_start"))
 
-    out = resolved.groupBy("__key", "__session").agg(
+    return _finished(resolved, aggregates, gap_ms)
+
+
+def _finished(pieces: DataFrame, aggregates: dict[str, tuple[str, str | None]], gap_ms: int) -> DataFrame:
+    """Whole sessions from their pieces."""
+    out = pieces.groupBy("__key", "__session").agg(
         F.max("__last").alias("__last"),
         *[_merge(kind, f"__p_{name}").alias(name) for name, (kind, _) in aggregates.items()])
     return out.select(

@@ -70,10 +70,13 @@ def group_values(df: DataFrame, bucket: str = "bucket", value: str = "random", *
 
 def running_stats(df: DataFrame, bucket: str = "bucket", value: str = "random", *,
                   order: str = "seq", max_mode: str = "true", prefix: str = "bucket-",
-                  seed: DataFrame | None = None, rows_per_chunk: int = scan.ROWS_PER_CHUNK,
+                  ties: tuple[str, ...] = (), seed: DataFrame | None = None,
+                  rows_per_chunk: int = scan.ROWS_PER_CHUNK,
                   key_is_text: bool = False) -> DataFrame:
     """Each row with its key's count, min and max up to and including it in ``order``.
 
+    Rows with equal ``order`` follow each other by ``ties`` (the value column, or none).
+
     ``seed`` is a statistics table (``bucket, count, min, max``) holding each
     key's state before the first row; a key absent from it starts empty and a
     key only in it emits nothing. The output keeps ``order``, the text key as
@@ -89,7 +92,7 @@ def running_stats(df: DataFrame, bucket: str = "bucket", value: str = "random",
     seeded = None
     if seed is not None:
         seeded = seed.select("bucket", "count", "min", "max")
-    return scan.running(keyed, ["bucket"], order, measures, frame="rows", seed=seeded,
+    return scan.running(keyed, ["bucket"], order, measures, frame="rows", ties=ties, seed=seeded,
                         rows_per_chunk=rows_per_chunk)
 
 

@@ -1,7 +1,8 @@
 """Statistics and sessions over the shared ``events`` table.
 
 Role mapping: the bucket is ``user_id``, the value is ``value`` in cents
-(times 100, rounded half away from zero) and arrival order is ``event_id``.
+(times 100, rounded half away from zero) and arrival order is ``event_id``,
+then cents with nulls first.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ FROM events GROUP BY user_id
 
 
 def _running(rows: DataFrame, seed: DataFrame | None = None) -> DataFrame:
-    out = stats.running_stats(rows, "user_id", "cents", order="event_id", seed=seed)
+    out = stats.running_stats(rows, "user_id", "cents", order="event_id", ties=("cents",), seed=seed)
     return out.select("event_id", "bucket", "cents", "count", "min", "max")
 
 
@@ -54,7 +55,7 @@ WITH r AS (SELECT event_id, 'bucket-' || CAST(user_id AS VARCHAR) AS bucket,
                   CAST(round(value * 100) AS BIGINT) AS cents FROM events)
 SELECT event_id, bucket, cents, count(*) OVER w AS count, min(cents) OVER w AS min,
        max(cents) OVER w AS max
-FROM r WINDOW w AS (PARTITION BY bucket ORDER BY event_id
+FROM r WINDOW w AS (PARTITION BY bucket ORDER BY event_id, cents NULLS FIRST
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
@@ -108,7 +109,7 @@ h AS (SELECT bucket, count(*) AS n, min(cents) AS mn, max(cents) AS mx FROM r
 l AS (SELECT * FROM r WHERE NOT (ts < TIMESTAMP '2024-01-21 00:00:00') OR ts IS NULL),
 run AS (SELECT event_id, bucket, cents, count(*) OVER w AS n, min(cents) OVER w AS mn,
                max(cents) OVER w AS mx
-        FROM l WINDOW w AS (PARTITION BY bucket ORDER BY event_id
+        FROM l WINDOW w AS (PARTITION BY bucket ORDER BY event_id, cents NULLS FIRST
                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 SELECT run.event_id, run.bucket, run.cents, CAST(coalesce(h.n, 0) + run.n AS BIGINT) AS count,
        CASE WHEN h.mn IS NULL THEN run.mn WHEN run.mn IS NULL THEN h.mn

@@ -6,7 +6,7 @@ tick carrying the value 1; a session's line is ``Output: KV{key, [1, 1]}``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.keys import epoch_millis, instant_hash_key, prefixed_key, \
@@ -130,24 +130,22 @@ SESSIONIZE_TOUCHING_SQL = _sessions_sql(">", _VALUES)
 SESSION_STATS_SQL = _sessions_sql(">=", "count(*) AS count, min(random) AS min, max(random) AS max")
 
 
-def tick_quantiles(ticks: DataFrame) -> Column:
-    """Quantiles of the ticks' instants in epoch ms, from the ticks as read."""
-    return scan.order_quantiles(ticks.select(epoch_millis("fired_at").alias("__ms")), "__ms")
-
-
 def tick_sessions(ticks: DataFrame, gap_ms: int = SESSION_GAP_MS,
-                  quantiles: Column | None = None) -> DataFrame:
-    """Sessions of keyed ticks: ``key, start, end, values, line``."""
-    keyed = keyed_ticks(ticks)
-    out = sessions.sessionize(keyed, "key", F.timestamp_millis("ms"), gap_ms,
-                              aggregates={"values": ("values", "value")}, quantiles=quantiles)
+                  sizes: DataFrame | None = None) -> DataFrame:
+    """Sessions of keyed ticks: ``key, start, end, values, line``.
+
+    ``sizes`` are the ticks before a shuffle that ``ticks`` come out of.
+    """
+    out = sessions.sessionize(keyed_ticks(ticks), "key", F.timestamp_millis("ms"), gap_ms,
+                              aggregates={"values": ("values", "value")},
+                              sizes=keyed_ticks(ticks if sizes is None else sizes))
     return out.withColumn("line", session_line("key", "values"))
 
 
 def session_job_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ticks grouped into 50 ms sessions per instant-hash key, one line each."""
     ticks = _ticks(spark, data_dir)
-    return tick_sessions(dedupe_by(ticks, "tick_id"), quantiles=tick_quantiles(ticks))
+    return tick_sessions(dedupe_by(ticks, "tick_id"), sizes=ticks)
 
 
 def session_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -198,7 +196,7 @@ def session_sizes_table(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions_ = sessions.sessionize(keyed_ticks(dedupe_by(ticks, "tick_id")), "key",
                                     F.timestamp_millis("ms"), SESSION_GAP_MS,
                                     aggregates={"size": ("count", None)},
-                                    quantiles=tick_quantiles(ticks))
+                                    sizes=keyed_ticks(ticks))
     return (sessions_.groupBy("key", "size")
             .agg(F.count(F.lit(1)).alias("sessions")))
 
@@ -211,10 +209,10 @@ def tick_gaps(ticks: DataFrame, interval_ms: int = TICK_INTERVAL_MS,
               pause_ms: int = 1000) -> DataFrame:
     """Consecutive distinct ticks of a generator more than one interval apart (not pauses)."""
     # Distinct instants: two ticks at one instant are 0 ms apart and make no gap.
-    rows = (dedupe_by(ticks, "tick_id")
-            .select("generator", epoch_millis("fired_at").alias("ms")).distinct())
+    instants = ["generator", epoch_millis("fired_at").alias("ms")]
+    rows = dedupe_by(ticks, "tick_id").select(*instants).distinct()
     prev = scan.running(rows, ["generator"], "ms", [Measure("prev", "max", "ms")],
-                        frame="exclusive", quantiles=tick_quantiles(ticks))
+                        frame="exclusive", sizes=ticks.select(*instants))
     d = F.col("ms") - F.col("prev")
     gaps = prev.where((d > interval_ms) & (d <= pause_ms))
     return gaps.select("generator", F.timestamp_millis("prev").alias("before"),

@@ -76,6 +76,7 @@ def test_generated_tick_job(spark, small_dir):
     (plans.tick_gap_table, plans.TICK_GAP_SQL),
     (event_plans.value_stats_table, event_plans.VALUE_STATS_SQL),
     (event_plans.running_stats_table, event_plans.RUNNING_STATS_SQL),
+    (event_plans.backfill_resume_table, event_plans.BACKFILL_RESUME_SQL),
     (event_plans.sessions_table, event_plans.SESSIONS_SQL),
     (plans.session_sizes_table, plans.SESSION_SIZES_SQL),
 ])
@@ -85,11 +86,6 @@ def test_matches_reference_sql(spark, request, job, sql, which):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
 
-def test_event_backfill_resume(spark, small_dir):
-    assert_matches_sql(event_plans.backfill_resume_table(spark, small_dir), small_dir,
-                       event_plans.BACKFILL_RESUME_SQL)
-
-
 def test_session_sizes_sum_to_distinct_ticks(spark, small_dir):
     sizes = plans.session_sizes_table(spark, small_dir)
     total = sizes.select(F.sum(F.col("size") * F.col("sessions"))).first()[0]
