@@ -122,7 +122,7 @@ def merge_stats(left: DataFrame, right: DataFrame) -> DataFrame:
     hold one row per key, so the join never multiplies rows.
     """
     a, b = left.alias("a"), right.alias("b")
-    joined = a.join(b, F.col("a.bucket") == F.col("b.bucket"), "full_outer")
+    joined = a.join(b, F.col("a.bucket").eqNullSafe(F.col("b.bucket")), "full_outer")
     return joined.select(
         F.coalesce("a.bucket", "b.bucket").alias("bucket"),
         (F.coalesce("a.count", F.lit(0)) + F.coalesce("b.count", F.lit(0))).cast("long")

@@ -52,7 +52,7 @@ def _behind(batch: DataFrame, batch_id: int, out: str, start, cut) -> DataFrame:
 
 
 def live_batch(batch: DataFrame, batch_id: int, out: str, *, initial: Callable[[], DataFrame],
-               validate: bool, after_write: Callable[[int], None] | None = None) -> None:
+               validate: bool, printed_max: str = "max", after_write: Callable[[int], None] | None = None) -> None:
     """Process one micro-batch: emit running rows, then save the next state version.
 
     With ``validate`` the batch follows the live statistics rules: invalid rows
@@ -80,7 +80,7 @@ def live_batch(batch: DataFrame, batch_id: int, out: str, *, initial: Callable[[
     rows = rows.select("seq", "bucket", "random", "count", "min", "max")
     write_batch(rows, f"{out}/rows", batch_id)
     written = spark.read.parquet(batch_path(f"{out}/rows", batch_id))
-    write_batch(written.select(statistics_line().alias("value")), f"{out}/lines", batch_id,
+    write_batch(written.select(statistics_line(mx=printed_max).alias("value")), f"{out}/lines", batch_id,
                 fmt="text")
     write_batch(nxt.select(*STATE_COLUMNS), f"{out}/state", batch_id)
     if after_write is not None:
@@ -89,6 +89,7 @@ def live_batch(batch: DataFrame, batch_id: int, out: str, *, initial: Callable[[
 
 def start_live_statistics(stream: DataFrame, out: str, checkpoint: str, *,
                           snapshot: DataFrame | None = None, validate: bool = True,
+                          printed_max: str = "max",
                           trigger: dict | None = None,
                           after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start the live statistics job on a stream of bucket events.
@@ -96,7 +97,8 @@ def start_live_statistics(stream: DataFrame, out: str, checkpoint: str, *,
     ``snapshot`` seeds the state on the first batch only; on a restart the
     query resumes from its checkpoint and the last saved state version. Output
     below ``out``: ``rows`` (typed), ``lines`` (text, one per row),
-    ``quarantine`` and ``state``, each one folder per batch.
+    ``quarantine`` and ``state``, each one folder per batch. Lines show the
+    column ``printed_max`` as max; ``random`` gives the key's latest value.
     """
     def initial(batch=None):
         if snapshot is not None:
@@ -105,7 +107,7 @@ def start_live_statistics(stream: DataFrame, out: str, checkpoint: str, *,
 
     def run(batch: DataFrame, batch_id: int) -> None:
         live_batch(batch, batch_id, out, initial=initial, validate=validate,
-                   after_write=after_write)
+                   printed_max=printed_max, after_write=after_write)
 
     trigger = trigger or {"processingTime": CHECKPOINT_INTERVAL}
     return (stream.writeStream.foreachBatch(run)
