@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.keys import epoch_millis
 from eventide.operators import scan
+from eventide.operators.scan import Measure
 
 # Aggregate kinds and how a session's pieces are combined.
 KINDS = ("count", "min", "max", "values", "distinct_values")
@@ -153,6 +154,51 @@ def _finished(pieces: DataFrame, aggregates: dict[str, tuple[str, str | None]],
         *aggregates.keys())
 
 
+def merge_sessions(pieces: DataFrame, gap_ms: int = 50, *,
+                   aggregates: dict[str, tuple[str, str | None]] | None = None,
+                   rows_per_chunk: int = scan.ROWS_PER_CHUNK) -> DataFrame:
+    """Join sessions of one key that lie less than ``gap_ms`` apart, as if made from all their events.
+
+    ``pieces`` are results of :func:`sessionize` with the same gap and
+    ``aggregates``, of any parts of the events and in any number. An event on
+    its own is a piece that ends one gap after its instant. Only the pieces are
+    read, so late events can extend, join or add saved sessions.
+    """
+    aggregates = aggregates or {"count": ("count", None)}
+    instants = pieces.select(F.col("key").alias("__key"), F.unix_millis("start").alias("__ms"))
+    rows = pieces.select(F.col("key").alias("__key"), F.unix_millis("start").alias("__ms"),
+                         (F.unix_millis("end") - F.lit(gap_ms)).alias("__last"),
+                         *[F.col(name).alias(f"__p_{name}") for name in aggregates])
+    # One row per key and start, so that a row's predecessors are those that start earlier.
+    rows = rows.groupBy("__key", "__ms").agg(
+        F.max("__last").alias("__last"),
+        *[_merge(kind, f"__p_{name}").alias(f"__p_{name}") for name, (kind, _) in aggregates.items()])
+    rows = scan.running(rows, ["__key"], "__ms", [Measure("__reached", "max", "__last")],
+                        frame="exclusive", sizes=instants, rows_per_chunk=rows_per_chunk)
+    apart = F.col("__reached").isNull() | (F.col("__ms") - F.col("__reached") >= gap_ms)
+    rows = scan.running(rows.withColumn("__start_at", F.when(apart, F.col("__ms"))), ["__key"], "__ms",
+                        [Measure("__session", "max", "__start_at")], frame="inclusive",
+                        sizes=instants, rows_per_chunk=rows_per_chunk)
+    return _finished(rows, aggregates, gap_ms)
+
+
+def session_changes(saved: DataFrame, merged: DataFrame) -> DataFrame:
+    """Every session that starts in either table, with what became of it.
+
+    ``change`` is ``added`` (only in ``merged``), ``removed`` (only in
+    ``saved``: it joined an earlier one), ``changed`` (another count) or
+    ``same``. The other columns are those of ``merged``, of ``saved`` for a
+    removed session. Both tables have ``key, start, end, count`` and more.
+    """
+    before = saved.select(F.struct("*").alias("s"))
+    after = merged.select(F.struct(*saved.columns).alias("m"))
+    both = before.join(after, F.col("s.key").eqNullSafe(F.col("m.key")) & (F.col("s.start") == F.col("m.start")),
+                       "full_outer")
+    change = (F.when(F.col("s").isNull(), "added").when(F.col("m").isNull(), "removed")
+              .when(F.col("s.count") != F.col("m.count"), "changed").otherwise("same"))
+    return both.select(F.coalesce("m", "s").alias("r"), change.alias("change")).select("r.*", "change")
+
+
 def session_window_groups(df: DataFrame, key: str, ts: str, gap_ms: int = 50, *,
                           merge_touching: bool = False,
                           aggregates: dict[str, Column] | None = None) -> DataFrame:
