@@ -41,6 +41,12 @@ def replay_records(reads: DataFrame) -> DataFrame:
     return reads.groupBy(*POSITION).agg(F.max_by("number", _latest_reading()).alias("number"))
 
 
+def latest_reads(reads: DataFrame) -> DataFrame:
+    """The row of each position that counts, with all columns of a read."""
+    row = F.struct("number", "attempt", "read_at")
+    return reads.groupBy(*POSITION).agg(F.max_by(row, _latest_reading()).alias("r")).select(*POSITION, "r.*")
+
+
 def keyed_records(records: DataFrame) -> DataFrame:
     """Records with a number, keyed by signed remainder and formatted as printed lines."""
     kept = records.where(F.col("number").isNotNull())

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from eventide.functions.keys import remainder_key
 from eventide.operators import replay
-from eventide.plans.lines import write_lines
 from eventide.session import scratch_path
 from eventide.sources import splits as split_source
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_stream, read_table, table_glob
+from eventide.streaming.batches import write_batch
+from eventide.streaming.sinks import read_written, run_until_done, start_recoverable_write
 
 DEFAULT_RESTART_AT = datetime(2026, 3, 4, 12, tzinfo=timezone.utc)
 REPLAY_SPLITS = 10
@@ -42,7 +43,7 @@ def seeded_splits_table(spark: SparkSession, data_dir: str, n_splits: int = 1024
 # the jobs use: multiplier 0x5DEECE66D = 25214903917, addend 11, state modulo
 # 2^48 = 281474976710656. The number at seq k is the top 32 bits of the state
 # after k + 1 steps, as a signed 32-bit integer.
-_NUMBER_OF_STATE = ("CAST(CASE WHEN s // 65536 >= 2147483648 THEN s // 65536 - 4294967296 "
+NUMBER_OF_STATE = ("CAST(CASE WHEN s // 65536 >= 2147483648 THEN s // 65536 - 4294967296 "
                     "ELSE s // 65536 END AS INTEGER)")
 
 SEEDED_SPLITS_SQL = """
@@ -51,7 +52,7 @@ WITH RECURSIVE g(split_idx, k, s) AS (
   FROM (SELECT DISTINCT split_idx FROM source_splits WHERE split_idx < 1024)
   UNION ALL
   SELECT split_idx, k + 1, (s * 25214903917 + 11) % 281474976710656 FROM g WHERE k < 1000)
-SELECT split_idx, CAST(k - 1 AS BIGINT) AS seq, """ + _NUMBER_OF_STATE + """ AS number
+SELECT split_idx, CAST(k - 1 AS BIGINT) AS seq, """ + NUMBER_OF_STATE + """ AS number
 FROM g WHERE k >= 1
 """
 
@@ -75,7 +76,7 @@ g(split_idx, k, s, steps) AS (
   SELECT split_idx, 0, CAST(xor(seed, 25214903917) & 281474976710655 AS HUGEINT), steps FROM sp
   UNION ALL
   SELECT split_idx, k + 1, (s * 25214903917 + 11) % 281474976710656, steps FROM g WHERE k < steps),
-e AS (SELECT split_idx, CAST(k - 1 AS BIGINT) AS seq, """ + _NUMBER_OF_STATE + """ AS expected
+e AS (SELECT split_idx, CAST(k - 1 AS BIGINT) AS seq, """ + NUMBER_OF_STATE + """ AS expected
       FROM g WHERE k >= 1),
 c AS (SELECT r.split_idx, r.seq, r.attempt, r.read_at, r.number, e.expected,
              CASE WHEN r.number IS NULL THEN 'null'
@@ -141,7 +142,7 @@ g(split_idx, checkpoint_id, position, k, s) AS (
   UNION ALL
   SELECT split_idx, checkpoint_id, position, k + 1, (s * 25214903917 + 11) % 281474976710656
   FROM g WHERE k < position + 100)
-SELECT split_idx, checkpoint_id, CAST(k - 1 AS BIGINT) AS seq, """ + _NUMBER_OF_STATE + """ AS number
+SELECT split_idx, checkpoint_id, CAST(k - 1 AS BIGINT) AS seq, """ + NUMBER_OF_STATE + """ AS number
 FROM g WHERE k - 1 >= position
 """
 
@@ -191,23 +192,33 @@ def replay_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.keyed_records(replay.replay_records(_reads(spark, data_dir)))
 
 
-def replay_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The replay job on recorded reads: quarantine records without a number, write lines.
+def print_replay(spark: SparkSession, reads: DataFrame, out: str, trigger: dict | None = None,
+                 after_write=None) -> DataFrame:
+    """Run the replay job on a stream of reads until its end; then print every record once.
 
-    The lines are written by one job with Spark's commit protocol: a failed
-    run leaves no committed output and a rerun overwrites, so each record's
-    line is present exactly once however often the job is restarted.
+    A later attempt may read a record again with another number, so only the end
+    of the input tells which counts. Until then every micro-batch saves the
+    latest read of each of its records, a replayed batch in place of its first
+    try, and the checkpoint saves how far the reads were taken. Below ``out``:
+    ``records`` and their text ``lines``, and the ``quarantine`` of records
+    without a number. Run again on the same ``out``, the job reads on and
+    prints all records anew in place of the old ones.
     """
-    out = out or scratch_path(spark, "replay")
-    replay.replay_records(_reads(spark, data_dir)).write.mode("overwrite") \
-        .parquet(f"{out}/records")
-    records = spark.read.parquet(f"{out}/records")
-    records.where(F.col("number").isNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    keyed = replay.keyed_records(records)
-    keyed.write.mode("overwrite").parquet(f"{out}/keyed")
-    keyed = spark.read.parquet(f"{out}/keyed")
-    write_lines(keyed, f"{out}/lines")
-    return keyed
+    run_until_done(start_recoverable_write(reads, f"{out}/reads", f"{out}/checkpoint", prepare=replay.latest_reads,
+                                           trigger=trigger or {"availableNow": True}, after_write=after_write))
+    write_batch(replay.replay_records(read_written(spark, f"{out}/reads")), f"{out}/all", 0)
+    records = read_written(spark, f"{out}/all")
+    write_batch(records.where(F.col("number").isNull()), f"{out}/quarantine", 0)
+    write_batch(replay.keyed_records(records), f"{out}/records", 0)
+    printed = read_written(spark, f"{out}/records")
+    write_batch(printed.select(F.col("line").alias("value")), f"{out}/lines", 0, "text")
+    return printed
+
+
+def replay_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The replay job on the recorded reads, read as a stream."""
+    return print_replay(spark, read_stream(spark, table_glob(data_dir, "split_reads"), "split_reads"),
+                        out or scratch_path(spark, "replay"))
 
 
 REPLAY_JOB_SQL = _RECORDS_SQL + """

@@ -101,3 +101,17 @@ def resume_splits(spark: SparkSession, checkpoints: DataFrame, splits: DataFrame
                                               F.col("position") + F.lit(n - 1))).alias("seq"))
     return rows.select("split_idx", "checkpoint_id", "seq",
                        next_int_at("seed", "seq").alias("number"))
+
+
+def dense_positions(ranges: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """Every position ``seq`` from ``first`` to ``last`` of each row of ``ranges``, with its other columns.
+
+    A range is first cut into blocks, which are spread over the cluster, so
+    that one very long split is the work of many tasks.
+    """
+    partitions = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = [c for c in ranges.columns if c not in ("first", "last")]
+    begins = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last", F.lit(block)))
+    blocks = ranges.select(*others, "last", F.explode(begins).alias("__at")).repartition(partitions, *others, "__at")
+    return blocks.select(*others, F.explode(F.sequence(
+        "__at", F.least(F.col("last"), F.col("__at") + F.lit(block - 1)))).alias("seq"))

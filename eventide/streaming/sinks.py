@@ -16,6 +16,7 @@ CHECKPOINT_INTERVAL = "10 seconds"
 def start_recoverable_write(stream: DataFrame, out: str, checkpoint: str, *,
                             trigger: dict | None = None, fmt: str = "parquet",
                             lines: str | None = None,
+                            prepare: Callable[[DataFrame], DataFrame] | None = None,
                             after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Write a stream to a table so that a restart neither loses nor repeats rows.
 
@@ -23,9 +24,12 @@ def start_recoverable_write(stream: DataFrame, out: str, checkpoint: str, *,
     records which batches are committed. After a failure the query restarts
     from the checkpoint and replays the uncommitted batch with the same id and
     rows, replacing its partial output. With ``lines``, the column ``line`` is
-    also written there as text, in the same way.
+    also written there as text, in the same way. ``prepare`` may first do what
+    only a table can, such as an aggregate over the batch.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
+        if prepare is not None:
+            batch = prepare(batch)
         write_batch(batch, out, batch_id, fmt)
         if lines:
             write_batch(batch.select(F.col("line").alias("value")), lines, batch_id, "text")
