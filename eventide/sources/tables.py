@@ -87,6 +87,32 @@ def read_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
+def write_in_order(rows: DataFrame, path: str, order: str, rows_per_file: int) -> str:
+    """Write ``rows`` as files of ``order`` ranges, one after another; returns a glob of them.
+
+    Each holds about ``rows_per_file`` rows. Their times follow the order, so a
+    stream that takes one file at a time reads the rows in order and never
+    holds more of a key than a file does.
+    """
+    spark = rows.sparkSession
+    rows.repartitionByRange(order).sortWithinPartitions(order).write.parquet(f"{path}/sorted")
+    # Sorted, so that a range reads only the files and row groups it touches.
+    rows = spark.read.schema(rows.schema).parquet(f"{path}/sorted")
+    files = -(-rows.count() // rows_per_file)
+    ends = []
+    if files > 1:
+        shares = [i / files for i in range(1, files)]
+        ends = sorted(set(rows.select(F.percentile_approx(order, shares, max(10_000, 100 * files))).first()[0]))
+    for i, (after, end) in enumerate(zip([None, *ends], [*ends, None])):
+        part = rows
+        if after is not None:
+            part = part.where(F.col(order) > after)
+        if end is not None:
+            part = part.where(F.col(order) <= end)
+        part.coalesce(1).write.parquet(f"{path}/in-order/{i}")
+    return f"{path}/in-order/*"
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared ``events`` table with ``ts`` read as a UTC ``TIMESTAMP``.
 

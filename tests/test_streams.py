@@ -175,6 +175,29 @@ def test_process_keyed_holds_a_part_of_a_hot_key(spark, small_dir):
     assert_matches_sql(got, small_dir, stat_plans.RUNNING_STATS_SQL)
 
 
+def test_saved_state_can_be_read_at_any_batch(spark, small_dir):
+    from eventide.operators.user import saved_state
+    from eventide.plans import user
+    store = scratch_path(spark, "saved-state")
+    events = read_table(spark, small_dir, "bucket_events")
+    user.run_keyed(spark, small_dir, store, rows_per_batch=-(-events.count() // 3))
+    assert rows(saved_state(spark, f"{store}/checkpoint").drop("bucket")) == rows(
+        stats.keyed_stats(events).drop("bucket"))
+    reached = [saved_state(spark, f"{store}/checkpoint", i).agg(F.sum("count")).first()[0] for i in range(3)]
+    assert 0 < reached[0] < reached[1] < reached[2] == events.count()
+
+
+def test_keyed_stream_starts_from_a_given_state(spark, small_dir):
+    from eventide.plans import user
+    initial = spark.createDataFrame([(7, 1000, -5, None)], "bucket long, count long, min long, max long")
+    got = user.run_keyed(spark, small_dir, scratch_path(spark, "given-state"), initial=initial)
+    plain = stats.running_stats(read_table(spark, small_dir, "bucket_events"))
+    hot = F.col("bucket") == "bucket-7"
+    assert rows(got.where(~hot)) == rows(plain.where(~hot).select(got.columns))
+    assert rows(got.where(hot)) == rows(plain.where(hot).withColumn("count", F.col("count") + 1000)
+                                        .withColumn("min", F.lit(-5).cast("long")).select(got.columns))
+
+
 def test_map_records_one_per_record(spark, odd_dir):
     from eventide.plans import user
     got = user.map_records_table(spark, odd_dir)
