@@ -70,22 +70,22 @@ def group_values(df: DataFrame, bucket: str = "bucket", value: str = "random", *
 
 def running_stats(df: DataFrame, bucket: str = "bucket", value: str = "random", *,
                   order: str = "seq", max_mode: str = "true", prefix: str = "bucket-",
-                  ties: tuple[str, ...] = (), seed: DataFrame | None = None,
+                  ties: tuple[str, ...] = (), keep: tuple[str, ...] = (), seed: DataFrame | None = None,
                   rows_per_chunk: int = scan.ROWS_PER_CHUNK,
                   key_is_text: bool = False) -> DataFrame:
     """Each row with its key's count, min and max up to and including it in ``order``.
 
-    Rows with equal ``order`` follow each other by ``ties`` (the value column, or none).
+    Rows with equal ``order`` follow each other by the columns ``ties``.
 
     ``seed`` is a statistics table (``bucket, count, min, max``) holding each
     key's state before the first row; a key absent from it starts empty and a
     key only in it emits nothing. The output keeps ``order``, the text key as
-    ``bucket``, ``value`` and adds ``count``, ``min`` and ``max``.
+    ``bucket``, ``value``, ``ties`` and ``keep``, and adds ``count``, ``min`` and ``max``.
     """
     _check_mode(max_mode)
     keyed = df.select(F.col(order), (F.col(bucket) if key_is_text
                                      else prefixed_key(bucket, prefix)).alias("bucket"),
-                      F.col(value))
+                      value, *[c for c in (*ties, *keep) if c != value])
     top = "max" if max_mode == "true" else "latest"
     measures = [Measure("count", "count"), Measure("min", "min", value),
                 Measure("max", top, value)]
