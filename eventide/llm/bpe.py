@@ -152,11 +152,16 @@ class ColumnEncoder(UnitEncoder):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are plain text
+        # A text that holds the string of a special token goes through the library whole.
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self.runs = "|".join([_SPACE_RUN, *map(re.escape, self._special)])
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
         self.vocabulary = self._tokenizer.get_vocab_size()
 
+    def cut(self, text: str) -> list[str]:
+        return [text] if any(t in text for t in self._special) else super().cut(text)
+
     def _ids_of(self, units: list[str]) -> list[list[int]]:
         """Ids per unit. Letters, alone or before ASCII punctuation, are whole words to
         the tokenizer, so their bytes go straight to its merge model in half the time."""

@@ -138,14 +138,20 @@ class Shard:
     def document(self, number: int) -> np.ndarray:
         return self.ids[self.offsets[number]:self.offsets[number + 1]]
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of the document stored under each key, or -1, in constant time a key."""
+        slots = self._index.slots(keys)
+        found = np.flatnonzero(slots >= 0)
+        found = found[self._prints[slots[found]] == _fingerprints(keys[found])]
+        numbers = np.full(len(keys), -1)
+        numbers[found] = self._order[slots[found]]
+        numbers[found[self.keys[numbers[found]] != keys[found]]] = -1
+        return numbers
+
     def get(self, key: int) -> np.ndarray | None:
-        """The ids stored under ``key``, or None, in constant time."""
-        wanted = np.array([key], np.int64)
-        slot = int(self._index.slots(wanted)[0])
-        if slot < 0 or self._prints[slot] != _fingerprints(wanted)[0]:
-            return None
-        number = int(self._order[slot])
-        return self.document(number) if self.keys[number] == key else None
+        """The ids stored under ``key``, or None."""
+        number = int(self.find(np.array([key], np.int64))[0])
+        return None if number < 0 else self.document(number)
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, *, key: str = "doc_id",
@@ -170,7 +176,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, *, key: str = "doc_
             data = pack_shard(keys, np.concatenate(lengths), np.concatenate(ids), width)
             return pa.RecordBatch.from_pydict(
                 {"data": pa.array([data], pa.binary()), "shard": pa.array([number], pa.int64()),
-                 "n_ids": pa.array([held], pa.int64())})
+                 "n_ids": pa.array([held], pa.int64()), "last_key": pa.array([keys[-1]], pa.int64())})
 
         for batch in batches:
             offsets, found = encoder.encode(batch.column(1))
@@ -190,43 +196,92 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, *, key: str = "doc_
 
     rows = (docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
             .repartitionByRange("key").sortWithinPartitions("key")
-            .mapInArrow(shards, "data binary, shard long, n_ids long"))
+            .mapInArrow(shards, "data binary, shard long, n_ids long, last_key long"))
     # The text writer puts a string's bytes into the file as they are, and a line end after.
-    (rows.select(F.col("data").cast("string").alias("value"), "shard", "n_ids")
-     .write.partitionBy("shard", "n_ids").text(path))
+    (rows.select(F.col("data").cast("string").alias("value"), "shard", "n_ids", "last_key")
+     .write.partitionBy("shard", "n_ids", "last_key").text(path))
+
+
+def _files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(contents, shards)``: ``shard, content``, and from the folder names ``shard, base, last_key``.
+
+    ``base`` counts the ids of all shards before. There is one row for each file.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    shard = F.col("shard").cast("long").alias("shard")
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = files.select(shard, F.col("n_ids").cast("long").alias("n_ids"), F.col("last_key").cast("long").alias("last_key"))
+    return files.select(shard, "content"), shards.select(
+        "shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"), "last_key")
+
+
+def _rows(shard: Shard, numbers: np.ndarray) -> list[pa.Array]:
+    """``at, ids`` of documents of a shard: the ids before each in the shard, and its own."""
+    starts, lengths = shard.offsets[numbers], shard.offsets[numbers + 1] - shard.offsets[numbers]
+    ends = np.concatenate([[0], np.cumsum(lengths)]) * 4
+    return [pa.array(starts), pa.Array.from_buffers(pa.binary(), len(numbers), [
+        None, pa.py_buffer(ends.astype("<i4")), pa.py_buffer(shard.ids[ranges(starts, lengths)].astype("<u4"))])]
+
+
+def look_up(spark: SparkSession, path: str, wanted: DataFrame, key: str = "key") -> DataFrame:
+    """``key, start, ids`` of the documents with the given keys, as :func:`read_shards` lists them.
+
+    Each key goes to the one shard whose range holds it and through that shard's
+    index, so no shard is searched and those without wanted keys are not opened.
+    Keys that no document has, and null keys, give no row; repeated ones count once.
+    """
+    contents, shards = _files(spark, path)
+    # Shards are in order of key: the first one that ends at the key or after it has it.
+    ends = shards.where("last_key is not null").select(
+        F.sort_array(F.collect_list(F.struct("last_key", "shard"))).alias("e")).scalar()
+    halves = F.array(*[F.lit(1 << i) for i in reversed(range(31))])
+    place = F.aggregate(halves, F.lit(0), lambda n, step: n + F.when(
+        (step <= F.size("e") - n) & (F.get("e", n + step - 1)["last_key"] < F.col("key")), step).otherwise(0))
+    keys = wanted.select(F.col(key).cast("long").alias("key")).dropna().distinct().withColumn("e", ends)
+    keys = keys.select("key", F.get("e", place)["shard"].alias("shard")).where("shard is not null")
+
+    def read(asked: pa.Table, files: pa.Table) -> pa.Table:
+        found = []
+        for shard, data in zip(files["shard"].to_pylist(), files["content"]):
+            opened = Shard(data.as_buffer())
+            numbers = opened.find(asked["key"].to_numpy())
+            numbers = numbers[numbers >= 0]
+            found.append(pa.table([pa.array(np.full(len(numbers), shard)), pa.array(opened.keys[numbers]),
+                                   *_rows(opened, numbers)], ["shard", "key", "at", "ids"]))
+        return pa.concat_tables(found) if found else pa.table(
+            [[]] * 4, pa.schema([("shard", pa.int64()), ("key", pa.int64()), ("at", pa.int64()), ("ids", pa.binary())]))
+
+    opened = contents.join(keys.select("shard").distinct(), "shard", "left_semi")
+    rows = keys.groupBy("shard").cogroup(opened.groupBy("shard")).applyInArrow(
+        read, "shard long, key long, at long, ids binary")
+    return rows.join(shards.select("shard", "base"), "shard").select(
+        "key", (F.col("base") + F.col("at")).alias("start"), "ids")
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: ``key, start, ids``; ``ids`` holds 32-bit little-endian integers.
 
-    ``start`` counts the ids of all documents before it, over all shards.
+    ``start`` counts the ids of all documents before it, over all shards. Keys
+    are looked up in each shard's index; documents that it does not list (with a
+    null key, or one that came before) are taken by their place.
     """
-    files = spark.read.format("binaryFile").load(path)
+    contents, shards = _files(spark, path)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 shard = Shard(data.as_buffer())
                 for at in range(0, shard.n_docs, 1000):
-                    end = min(at + 1000, shard.n_docs)
-                    bounds = shard.offsets[at:end + 1]
-                    ids = shard.ids[bounds[0]:bounds[-1]].astype("<u4")
+                    places = np.arange(at, min(at + 1000, shard.n_docs))
+                    keys = shard.keys[places]
+                    listed = (places >= shard.n_null) & ((places == shard.n_null) | (keys != shard.keys[places - 1]))
+                    numbers = np.where(listed, shard.find(keys), places)
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(end - at, number)),
-                        pa.array(shard.keys[at:end], mask=np.arange(at, end) < shard.n_null),
-                        pa.array(bounds[:-1]),
-                        pa.Array.from_buffers(pa.binary(), end - at, [
-                            None, pa.py_buffer(((bounds - bounds[0]) * 4).astype("<i4")),
-                            pa.py_buffer(ids)])], ["shard", "key", "at", "ids"])
-
-    rows = (files.select(F.col("shard").cast("long").alias("shard"), "content")
-            .mapInArrow(documents, "shard long, key long, at long, ids binary"))
-    # One row per file, from the folder names alone.
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (files.select(F.col("shard").cast("long").alias("shard"),
-                           F.col("n_ids").cast("long").alias("n_ids"))
-              .withColumn("base", F.coalesce(F.sum("n_ids").over(before), F.lit(0))))
-    return (rows.join(F.broadcast(totals.select("shard", "base")), "shard")
+                        pa.array(np.full(len(places), number)), pa.array(keys, mask=places < shard.n_null),
+                        *_rows(shard, numbers)], ["shard", "key", "at", "ids"])
+
+    rows = contents.mapInArrow(documents, "shard long, key long, at long, ids binary")
+    return (rows.join(shards.select("shard", "base"), "shard")
             .select("key", (F.col("base") + F.col("at")).alias("start"), "ids"))
 
 

@@ -177,10 +177,14 @@ def learn_weights(spark: SparkSession, data_dir: str, settings: Settings = Setti
     """Train on ``documents`` labelled in ``labels``, apart from those held out."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet")).select("doc_id", "text")
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
-    known = labels.where(~held_out("doc_id") & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    # One row per document on both sides, so that no repeated id exceeds the bound.
+    known = (labels.where(~held_out("doc_id") & F.col("toxic").isin(0, 1))
+             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     chosen = training_sample(known, "doc_id", settings.max_documents)
     # The sample is bounded by max_documents, so it can be broadcast whatever the tables' size.
-    return train(docs.join(F.broadcast(chosen), "doc_id"), settings=settings)
+    sample = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+    return train(sample, settings=settings)
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

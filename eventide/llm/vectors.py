@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 
 SCALE = 1024
 BEST = 10
-SEGMENTS = (4, 16)
+#: Segments at each resolution; the last one leaves few rows to compare.
+SEGMENTS = (16, 48)
 BLOCK_ROWS = 4096
 #: Candidates that are bounded and scored at a time.
 STEP = 1024
+#: Products computed at a time.
+PAIRS = 1 << 16
 _EXACT = 2.0 ** 53
 _LONG = 2 ** 63 - 1
 
@@ -48,11 +51,12 @@ def summaries(rows: np.ndarray, segments: int) -> np.ndarray:
 
 
 def best_products(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray,
-                  best: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+                  best: int) -> tuple[np.ndarray, np.ndarray, list[int], int]:
     """``(query, id, score)`` of each query's ``best`` highest products, ties to smaller ids.
 
     Rows with the query's own id do not count. Values are whole numbers. Beyond
     what doubles hold exactly, products are computed with Python's integers.
+    The last value returned is the number of products that were computed.
     """
     largest = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * max(1, rows.shape[1])
     exact = largest < _EXACT
@@ -63,24 +67,43 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
     slack = 1 + largest * 1e-9  # for the rounding of means and deviations
     least = np.full(len(queries), -np.inf)
     query, found, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, rows.dtype)
-    for at in range(0, len(rows), STEP):
-        columns = np.arange(at, min(at + STEP, len(rows)))
-        for of_query, of_row in levels:
-            bound = of_query @ of_row[columns].T + slack
-            columns = columns[(bound >= least[:, None]).any(0)]
-        products = queries @ rows[columns].T
-        q, c = np.nonzero((products >= least[:, None]) & (ids[columns] != query_ids[:, None]))
+    computed = 0
+
+    def take(q: np.ndarray, c: np.ndarray) -> None:
+        """Compute these products and keep each query's best."""
+        nonlocal query, found, score, computed
+        computed += len(q)
+        parts = [(queries[q[i:i + PAIRS]] * rows[c[i:i + PAIRS]]).sum(1) for i in range(0, len(q), PAIRS)]
         query = np.concatenate([query, q])
-        found = np.concatenate([found, ids[columns[c]]])
-        score = np.concatenate([score, products[q, c]])
+        found = np.concatenate([found, ids[c]])
+        score = np.concatenate([score, *parts])
         order = np.lexsort((found, -score, query))
         query, found, score = query[order], found[order], score[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
-        kept = rank < best
-        last = rank == best - 1
+        kept, last = rank < best, rank == best - 1
         least[query[last]] = score[last]
         query, found, score = query[kept], found[kept], score[kept]
-    return query_ids[query], found, [max(-_LONG - 1, min(_LONG, int(s))) for s in score]
+
+    for at in range(0, len(rows), STEP):
+        columns = np.arange(at, min(at + STEP, len(rows)))
+        open_ = ids[columns] != query_ids[:, None]
+        bound = None
+        for of_query, of_row in levels:
+            some = np.flatnonzero(open_.any(0))
+            columns, open_ = columns[some], open_[:, some]
+            bound = of_query @ of_row[columns].T + slack
+            open_ &= bound >= least[:, None]
+        if bound is not None and len(columns) > 4 * best:
+            # The rows with the highest bounds raise the score that the others have to reach.
+            likely = np.argpartition(np.where(open_, -bound, np.inf), 2 * best, axis=1)[:, :2 * best]
+            first = np.zeros_like(open_)
+            np.put_along_axis(first, likely, True, axis=1)
+            q, c = np.nonzero(first & open_)
+            take(q, columns[c])
+            open_ &= ~first & (bound >= least[:, None])
+        q, c = np.nonzero(open_)
+        take(q, columns[c])
+    return query_ids[query], found, [max(-_LONG - 1, min(_LONG, int(s))) for s in score], computed
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, best: int = BEST, *, key: str = "vec_id",
@@ -91,12 +114,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, best: int = BEST, *, key: st
     Both tables have ``key`` and ``vector``. The score is the inner product of
     ``floor(scale * x)`` over all components ``x``, as a long (at its limits
     where it would not fit); equal scores rank by key. Rows without key, and
-    vectors that are null or hold null or non-finite components, take no part.
+    vectors that are null or hold null or non-finite components (also once
+    scaled), take no part.
     Shorter vectors count as filled up with zeros. Repeated queries count once.
     """
     def clean(df: DataFrame) -> DataFrame:
         x = F.col(vector).cast("array<double>")
-        fine = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
+        fine = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v * F.lit(float(scale))) < F.lit(float("inf"))))
         return df.select(F.col(key).cast("long").alias("id"), x.alias("x")).where(
             F.col("id").isNotNull() & x.isNotNull() & fine)
 
@@ -118,7 +142,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, best: int = BEST, *, key: st
         offsets = table["x"].combine_chunks()
         values = np.floor(matrix(offsets, int(np.diff(offsets.offsets.to_numpy()).max(initial=1))) * scale)
         ids = table["id"].to_numpy()
-        query, found, score = best_products(values[asks], ids[asks], values[~asks], ids[~asks], best)
+        query, found, score, _ = best_products(values[asks], ids[asks], values[~asks], ids[~asks], best)
         return pa.table({"query_id": query, "vec_id": found, "score": pa.array(score, pa.int64())})
 
     some = (rows.groupBy("query_block", "block")

@@ -62,6 +62,13 @@ def page_fields(page: str) -> str:
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
 
+def http_fields(headers: str | None) -> str:
+    """A response's header lines as fields whose names start with ``http-``."""
+    lines = (line.partition(":") for line in (headers or "").splitlines())
+    return "".join(f"http-{name.strip().lower()}: {value.strip()}\r\n" for name, colon, value in lines
+                   if colon and name.strip())
+
+
 def record_header(kind: str, own_id: str, source: dict, content_type: str, block: bytes) -> str:
     """The header lines of a derived record, in the format's version 1.1."""
     fields = [("WARC-Type", kind), ("WARC-Record-ID", own_id), ("WARC-Date", source["date"]),
@@ -74,33 +81,44 @@ def record_header(kind: str, own_id: str, source: dict, content_type: str, block
     return "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields if v) + "\r\n"
 
 
+#: What a response's own record may say; computed or left out where it does not.
+SOURCE = ("date", "record_id", "payload_digest", "http_headers")
+
+
 def responses(pages: DataFrame, *, url: str = "url", body: str = "html",
               date: Column | None = None) -> DataFrame:
-    """Captured pages as responses: ``target_uri, date, payload`` beside the other columns.
+    """Captured pages as responses: ``target_uri, payload`` and the columns ``SOURCE`` beside the others.
 
-    White space is taken out of the URL, as it would end a header line.
+    Columns of ``pages`` with the names in ``SOURCE`` are taken over as text;
+    missing ones are null. White space is taken out of the URL, as it would end
+    a header line.
     """
-    return (pages.withColumn("target_uri", F.regexp_replace(url, r"\s+", ""))
-            .withColumn("date", date if date is not None else F.lit(NO_DATE))
-            .withColumn("payload", F.col(body)))
+    own = {name: F.col(name).cast("string") if name in pages.columns else F.lit(None).cast("string")
+           for name in SOURCE}
+    own["date"] = F.coalesce(own["date"] if date is None else date, F.lit(NO_DATE))
+    return pages.withColumns({"target_uri": F.regexp_replace(url, r"\s+", ""), "payload": F.col(body), **own})
 
 
 def derive(captured: DataFrame, key: str = "page_id") -> DataFrame:
     """A ``metadata`` and a ``conversion`` record for each response: ``key`` and ``RECORD``.
 
-    ``captured`` has ``key, target_uri, date, payload``. A null payload is
-    empty, and a null target leaves its header out. Copies of a response get
-    equal records. ``header`` and ``block`` joined are the record's text.
+    ``captured`` is a result of :func:`responses`. The records refer to the
+    response's own id and keep its digest; where these are null, both are
+    computed from its content. The metadata lists its HTTP headers. A null
+    payload is empty, and a null target leaves its header out. Copies of a
+    response get equal records. ``header`` and ``block`` joined are the
+    record's text.
     """
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for number, uri, date, payload in zip(*(c.to_pylist() for c in batch.columns)):
+            for number, uri, payload, date, own_id, payload_digest, headers in zip(
+                    *(c.to_pylist() for c in batch.columns)):
                 page = payload or ""
-                source = {"target_uri": uri, "date": date, "payload_digest": digest(page.encode())}
-                source["record_id"] = record_id("response", str(uri), str(date), source["payload_digest"])
+                source = {"target_uri": uri, "date": date, "payload_digest": payload_digest or digest(page.encode())}
+                source["record_id"] = own_id or record_id("response", str(uri), str(date), source["payload_digest"])
                 for kind, content_type, block in (
-                        ("metadata", "application/warc-fields", page_fields(page)),
+                        ("metadata", "application/warc-fields", http_fields(headers) + page_fields(page)),
                         ("conversion", "text/plain; charset=utf-8", plain_text(page))):
                     data = block.encode("utf-8", "replace")  # a page may name half a surrogate pair
                     own = record_id(kind, source["record_id"])
@@ -113,7 +131,7 @@ def derive(captured: DataFrame, key: str = "page_id") -> DataFrame:
                     [pa.int64(), *[pa.string()] * 4, pa.int64(), *[pa.string()] * 4])],
                 [key, *[c.split()[0] for c in RECORD.split(", ")]])
 
-    return (captured.select(F.col(key).cast("long"), "target_uri", "date", "payload")
+    return (captured.select(F.col(key).cast("long"), "target_uri", "payload", *SOURCE)
             .mapInArrow(records, f"{key} long, {RECORD}"))
 
 

@@ -3,12 +3,14 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm import (bpe, credentials, fingerprints, jaccard, packing, shards, toxicity,
                           unigram, url_rules, vectors, warc)
@@ -30,7 +32,6 @@ def docs(spark):
 def expected_ids():
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(bpe.tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in ODD]
 
 
@@ -47,6 +48,18 @@ def test_shards_restore_every_document_in_order(spark, docs, expected_ids):
     assert [r.start for r in rows] == np.cumsum([0] + [len(i) + 1 for i in expected_ids[:-1]]).tolist()
 
 
+def test_wanted_documents_are_read_through_the_index(spark, docs):
+    path = shards.scratch_path(spark, "test-lookup")
+    rows = docs.select((F.col("doc_id") * 3).alias("doc_id"), "text").union(
+        spark.createDataFrame([(None, "no key")], "doc_id long, text string"))
+    shards.write_shards(rows, path, bpe.tokenizer_file(), shard_ids=20)
+    whole = {r.key: (r.start, r.ids) for r in shards.read_shards(spark, path).collect()}
+    assert len(whole) == len(ODD) + 1
+    wanted = spark.createDataFrame([(k,) for k in [None, -1, 0, 1, 2, 3, 3, 12, 30, 42, 43, 1000]], "id long")
+    got = shards.look_up(spark, path, wanted, "id").collect()
+    assert {r.key: (r.start, r.ids) for r in got} == {k: whole[k] for k in (0, 3, 12, 30, 42)} and len(got) == 5
+
+
 def test_keyed_lookup_finds_all_keys_and_no_others():
     keys = list(range(0, 30_000, 3))
     shard = shards.Shard(shards.pack_shard([None, *keys, keys[-1]], np.full(len(keys) + 2, 2),
@@ -133,6 +146,20 @@ def test_pieces_have_the_best_score_and_restore_the_text(spark, docs):
     assert all(r.again == (r.text or "") for r in rows)
 
 
+def test_long_words_have_the_same_pieces_as_in_parts(monkeypatch):
+    pieces = unigram.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], unigram.MODEL_FILE))
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("abcdeinrst語é😀"), n)) for n in (1, 40, 513, 700)]
+    bounds, ids = unigram.PieceEncoder(pieces).encode(pa.array(words))
+    monkeypatch.setattr(unigram, "_LONG_WORD", 1 << 20)
+    other_bounds, other = unigram.PieceEncoder(pieces).encode(pa.array(words))
+    assert bounds.tolist() == other_bounds.tolist() and ids.tolist() == other.tolist()
+    started = time.monotonic()
+    monkeypatch.undo()
+    unigram.PieceEncoder(pieces).encode(pa.array(["letters" * 60_000]))
+    assert time.monotonic() - started < 30
+
+
 def test_fingerprints_compare_with_the_next_document(docs):
     rows = {r.doc_id: r for r in fingerprints.edit_trial(docs).collect()}
     assert sorted(rows) == list(range(len(ODD)))
@@ -230,10 +257,10 @@ def test_secret_spans_equal_plain_matching(docs):
 def test_vector_search_equals_all_products(spark):
     rng = np.random.default_rng(2)
     rows = [(i, v) for i, v in enumerate(rng.normal(size=(300, 16)).round(1).tolist())]
-    rows += [(300, None), (301, [None] * 16), (302, [float("nan")] * 16), (303, rows[0][1])]
+    rows += [(300, None), (301, [None] * 16), (302, [float("nan")] * 16), (303, rows[0][1]), (304, [1e307] * 16)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = sorted(map(tuple, vectors.nearest(df, df.where("vec_id % 20 = 0"), 5, block_rows=70).collect()))
-    whole = {i: np.floor(1024 * np.array(v)).astype(int) for i, v in rows if v and i not in (301, 302)}
+    whole = {i: np.floor(1024 * np.array(v)).astype(int) for i, v in rows if v and i not in (301, 302, 304)}
     expected = []
     for q in range(0, 300, 20):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
@@ -241,6 +268,18 @@ def test_vector_search_equals_all_products(spark):
     assert got == sorted(expected)
 
 
+def test_few_products_are_computed_for_clustered_vectors():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 64))
+    rows = np.floor(200 * (np.repeat(centres, 50, 0) + rng.normal(scale=0.1, size=(2000, 64))))
+    ids = np.arange(2000)
+    query, found, score, computed = vectors.best_products(rows[::50], ids[::50], rows, ids, 10)
+    products = rows[::50] @ rows.T
+    products[np.arange(40), ids[::50]] = -np.inf
+    assert score == (-np.sort(-products, axis=1)[:, :10]).ravel().tolist()
+    assert computed < 40 * 2000 / 5
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = "<html lang=en><title>A &amp; B</title><body><p>One<script>x</script><p>Two <a href='/c'>c</a>"
     pages = spark.createDataFrame([(1, "http://a/", page), (2, None, None)], "page_id long, url string, html string")
@@ -255,8 +294,29 @@ def test_archive_records_refer_to_their_response(spark):
         assert r.content_length == len(r.block.encode()) and r.block_digest == warc.digest(r.block.encode())
 
 
+def test_archive_records_keep_what_the_response_says(spark):
+    # A made-up response with its own id, digest, date and headers.
+    own = ("<urn:uuid:1>", "sha1:ABC", "2026-01-02T03:04:05Z", "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n")
+    pages = spark.createDataFrame([(1, "http://a/", "<p>x", *own), (2, "http://b/", "<p>y", *[None] * 4)],
+                                  "page_id long, url string, html string, record_id string, payload_digest string, "
+                                  "date string, http_headers string")
+    rows = {(r.page_id, r.warc_type): r for r in warc.derive(warc.responses(pages)).collect()}
+    for kind in ("metadata", "conversion"):
+        row = rows[1, kind]
+        assert (row.refers_to, row.source_digest) == own[:2]
+        assert f"WARC-Refers-To: {own[0]}\r\n" in row.header and f"WARC-Date: {own[2]}\r\n" in row.header
+        assert rows[2, kind].source_digest == warc.digest(b"<p>y") and warc.NO_DATE in rows[2, kind].header
+    assert rows[1, "metadata"].block == "http-content-type: text/html\r\n"
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("doc_id < 0").select("doc_id", "text")
+    codec = unigram.PieceCodec(spark)
+    assert none.select(codec.decode(codec.encode("text"))).count() == 0
+    vector = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert vectors.nearest(vector, vector).count() == 0
+    page = spark.createDataFrame([], "page_id long, url string, html string")
+    assert warc.derive(warc.responses(page)).count() == 0 == url_rules.judge_urls(page).count()
     assert jaccard.similar_groups(none).count() == 0
     assert packing.pack_documents(none, bpe.tokenizer_file()).count() == 0
     assert credentials.find_secrets(none).count() == 0
