@@ -61,11 +61,13 @@ class UnitEncoder:
     """Encodes Arrow string columns by way of a table of distinct units.
 
     Subclasses say how one text is cut into units where plain spaces do not do
-    (``runs`` finds such texts, ``cut`` cuts them) and give the ids of units.
+    (``runs`` finds such texts, ``cut`` cuts them; so are those that hold a
+    string in ``whole``) and give the ids of units.
     ``lead`` stands before a text's first word. Null counts as the empty text.
     """
 
     runs = _SPACE_RUN
+    whole: tuple[str, ...] = ()
     lead = ""
 
     def __init__(self):
@@ -121,7 +123,10 @@ class UnitEncoder:
             self._reset()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         parts = pc.split_pattern(texts, " ")
-        runs = np.flatnonzero(pc.match_substring_regex(texts, self.runs).to_numpy(False))
+        other = pc.match_substring_regex(texts, self.runs)
+        for string in self.whole:
+            other = pc.or_(other, pc.match_substring(texts, string))
+        runs = np.flatnonzero(other.to_numpy(False))
         if len(runs):
             pieces, at = [], 0
             for i in map(int, runs):
@@ -153,14 +158,13 @@ class ColumnEncoder(UnitEncoder):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self._tokenizer = Tokenizer.from_file(path)
         # A text that holds the string of a special token goes through the library whole.
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self.runs = "|".join([_SPACE_RUN, *map(re.escape, self._special)])
+        self.whole = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
         self.vocabulary = self._tokenizer.get_vocab_size()
 
     def cut(self, text: str) -> list[str]:
-        return [text] if any(t in text for t in self._special) else super().cut(text)
+        return [text] if any(t in text for t in self.whole) else super().cut(text)
 
     def _ids_of(self, units: list[str]) -> list[list[int]]:
         """Ids per unit. Letters, alone or before ASCII punctuation, are whole words to

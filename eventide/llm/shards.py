@@ -219,8 +219,10 @@ def _rows(shard: Shard, numbers: np.ndarray) -> list[pa.Array]:
     """``at, ids`` of documents of a shard: the ids before each in the shard, and its own."""
     starts, lengths = shard.offsets[numbers], shard.offsets[numbers + 1] - shard.offsets[numbers]
     ends = np.concatenate([[0], np.cumsum(lengths)]) * 4
+    in_order = len(numbers) and (np.diff(numbers) == 1).all()
+    ids = shard.ids[starts[0]:starts[0] + ends[-1] // 4] if in_order else shard.ids[ranges(starts, lengths)]
     return [pa.array(starts), pa.Array.from_buffers(pa.binary(), len(numbers), [
-        None, pa.py_buffer(ends.astype("<i4")), pa.py_buffer(shard.ids[ranges(starts, lengths)].astype("<u4"))])]
+        None, pa.py_buffer(ends.astype("<i4")), pa.py_buffer(ids.astype("<u4"))])]
 
 
 def look_up(spark: SparkSession, path: str, wanted: DataFrame, key: str = "key") -> DataFrame:
@@ -254,7 +256,7 @@ def look_up(spark: SparkSession, path: str, wanted: DataFrame, key: str = "key")
     opened = contents.join(keys.select("shard").distinct(), "shard", "left_semi")
     rows = keys.groupBy("shard").cogroup(opened.groupBy("shard")).applyInArrow(
         read, "shard long, key long, at long, ids binary")
-    return rows.join(shards.select("shard", "base"), "shard").select(
+    return rows.join(F.broadcast(shards.select("shard", "base")), "shard").select(
         "key", (F.col("base") + F.col("at")).alias("start"), "ids")
 
 
@@ -281,7 +283,8 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
                         *_rows(shard, numbers)], ["shard", "key", "at", "ids"])
 
     rows = contents.mapInArrow(documents, "shard long, key long, at long, ids binary")
-    return (rows.join(shards.select("shard", "base"), "shard")
+    # One small row for each file of millions of ids.
+    return (rows.join(F.broadcast(shards.select("shard", "base")), "shard")
             .select("key", (F.col("base") + F.col("at")).alias("start"), "ids"))
 
 
