@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.bpe import UnitEncoder, ranges
+from eventide.llm.words import slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 WHITESPACE = "▁"
 #: How much less than the rarest piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
 _WORDS = re.compile(" +[^ ]*")
+# Longer words are encoded one by one: too few have such a length to advance together.
+_LONG_WORD = 512
+# Bytes of words that advance together, and of ids that are decoded together.
+_CELLS, _DECODED = 1 << 19, 1 << 19
 
 
 class DoubleArray:
@@ -144,10 +150,15 @@ class PieceEncoder(UnitEncoder):
         words = [u.encode() for u in units]
         lengths = np.array([len(w) for w in words])
         out: list[list[int]] = [[]] * len(words)
-        order = np.argsort(lengths, kind="stable")
+        for i in np.flatnonzero(lengths > _LONG_WORD).tolist():
+            out[i] = self._best_of_long(words[i])
+        order = np.argsort(lengths, kind="stable")[:int((lengths <= _LONG_WORD).sum())]
         for some in np.split(order, np.flatnonzero(np.diff(lengths[order] // 16)) + 1):
-            for i, ids in zip(some.tolist(), self._best([words[i] for i in some])):
-                out[i] = ids
+            step = _CELLS // (int(lengths[some].max(initial=0)) + 1)
+            for at in range(0, len(some), step):
+                part = some[at:at + step].tolist()
+                for i, ids in zip(part, self._best([words[i] for i in part])):
+                    out[i] = ids
         return out
 
     def _best(self, words: list[bytes]) -> Iterator[list[int]]:
@@ -183,16 +194,49 @@ class PieceEncoder(UnitEncoder):
                 full = ends >= 0
                 offer(rows[full], begin, at, best[rows[full], begin] + scores[ends[full]], ends[full])
             offer(fallback[0], begin, fallback[1], fallback[2], -1)
-        for word, length, starts, ids in zip(words, lengths.tolist(), start.tolist(), piece.tolist()):
-            found: list[int] = []
-            while length:
-                begin = starts[length]
-                if ids[length] < 0:
-                    found += self.pieces.byte_ids[list(word[begin:length][::-1])].tolist()
-                else:
-                    found.append(ids[length])
-                length = begin
-            yield found[::-1]
+        yield from map(self._followed_back, words, start.tolist(), piece.tolist())
+
+    def _followed_back(self, word: bytes, starts: list[int], ids: list[int]) -> list[int]:
+        """The pieces from the start of a word on, given the last piece before each of its bytes."""
+        found: list[int] = []
+        end = len(word)
+        while end:
+            begin = starts[end]
+            if ids[end] < 0:
+                found += self.pieces.byte_ids[list(word[begin:end][::-1])].tolist()
+            else:
+                found.append(ids[end])
+            end = begin
+        return found[::-1]
+
+    @cached_property
+    def _steps(self) -> tuple[list[int], ...]:
+        trie = self.pieces.trie
+        return trie.base.tolist(), trie.check.tolist(), trie.value.tolist(), self.pieces.scores.tolist()
+
+    def _best_of_long(self, word: bytes) -> list[int]:
+        """The best pieces of one word, in time that grows with its length alone."""
+        base, check, value, scores = self._steps
+        best = [-np.inf] * (len(word) + 1)
+        start, piece = [0] * len(best), [-1] * len(best)
+        best[0] = 0.0
+        for begin, lead in enumerate(word):
+            score = best[begin]
+            if score == -np.inf:
+                continue
+            state = 0
+            for at in range(begin, len(word)):
+                to = base[state] + word[at]
+                if check[to] != state:
+                    break
+                state = to
+                number = value[state]
+                if number >= 0 and score + scores[number] > best[at + 1]:
+                    best[at + 1], start[at + 1], piece[at + 1] = score + scores[number], begin, number
+            end = begin + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+            if score + self.pieces.unknown > best[end]:
+                best[end], start[end], piece[end] = score + self.pieces.unknown, begin, -1
+        return self._followed_back(word, start, piece)
 
 
 def decode(ids: np.ndarray, bounds: np.ndarray, pieces: Pieces) -> list[str]:
@@ -238,10 +282,13 @@ class PieceCodec:
         @F.arrow_udf("string")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for values in batches:
-                parts = [v.as_buffer().to_pybytes() if v.is_valid else b"" for v in values]
-                bounds = np.cumsum([0] + [len(p) // 4 for p in parts])
-                yield pa.array(decode(np.frombuffer(b"".join(parts), "<u4"), bounds, pieces.value),
-                               pa.string())
+                texts = []
+                for a, b in slices(values, _DECODED):
+                    parts = [v.as_buffer().to_pybytes() if v.is_valid else b"" for v in values.slice(a, b - a)]
+                    bounds = np.cumsum([0] + [len(p) // 4 for p in parts])
+                    texts.append(pa.array(decode(np.frombuffer(b"".join(parts), "<u4"), bounds, pieces.value),
+                                          pa.string()))
+                yield pa.concat_arrays(texts or [pa.array([], pa.string())])
         return decode_ids(ids)
 
 
