@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.lines import latest_printed_stats, parse_lines, statistics_line
+from eventide.operators.replay import keyed_records
 from eventide.session import scratch_path
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_stream, read_table, table_glob
+from eventide.streaming.published_lines import start_published_lines
+from eventide.streaming.sinks import run_until_done
 
 
 def statistics_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,26 @@ FROM stat_snapshot
 """
 
 
+def published_reads_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every recorded read printed as it arrives, repeated reads again; returns the lines.
+
+    The lines of a micro-batch appear in the folder together, once it is complete.
+    """
+    run = scratch_path(spark, "published")
+    out = out or f"{run}/lines"
+    reads = keyed_records(read_stream(spark, table_glob(data_dir, "split_reads"), "split_reads"))
+    run_until_done(start_published_lines(reads.where("line is not null"), out, f"{run}/checkpoint",
+                                         trigger={"availableNow": True}))
+    return spark.read.text(out).select("value")
+
+
+PUBLISHED_READS_SQL = """
+SELECT CAST(split_idx AS VARCHAR) || ': key-' || CAST(number % 10 AS VARCHAR) || '=' ||
+       CAST(number AS VARCHAR) AS value
+FROM split_reads WHERE split_idx IS NOT NULL AND number IS NOT NULL
+"""
+
+
 def parsed_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every printed line parsed into its record kind and typed fields."""
     parsed = parse_lines(read_table(spark, data_dir, "printed_lines"))

@@ -54,3 +54,17 @@ def previous_state(spark: SparkSession, root: str, batch_id: int,
     if prev is None:
         raise RuntimeError(f"state version {batch_id - 1} missing below {root}")
     return prev
+
+
+def drop_old_versions(spark: SparkSession, root: str, saved: list[int], keep: int) -> None:
+    """Delete the oldest of the versions ``saved`` until ``keep`` are left.
+
+    ``saved`` lists versions that the caller wrote itself, oldest first, and
+    loses those deleted. A replayed batch reads the version before its own, so
+    two must stay at least.
+    """
+    if keep < 2:
+        raise ValueError(f"at least 2 versions must stay, not {keep}")
+    while len(saved) > keep:
+        path = spark._jvm.org.apache.hadoop.fs.Path(batch_path(root, saved.pop(0)))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -19,8 +19,8 @@ from eventide.operators import snapshot as snap
 from eventide.operators import stats
 from eventide.operators.lines import statistics_line
 from eventide.operators.validate import dedupe_by, quarantined_rows, valid_rows
-from eventide.streaming.batches import (BATCH_COLUMN, batch_path, previous_state, read_batches,
-                                        write_batch)
+from eventide.streaming.batches import (BATCH_COLUMN, batch_path, drop_old_versions, previous_state,
+                                        read_batches, write_batch)
 
 CHECKPOINT_INTERVAL = "10 seconds"
 STATE_COLUMNS = ["bucket", "count", "min", "max", "cut_seq"]
@@ -44,8 +44,11 @@ def _behind(batch: DataFrame, batch_id: int, out: str, start, cut) -> DataFrame:
 
     ``start`` is the first run's cut: rows before it are in the snapshot. Rows
     between it and ``cut`` were either emitted by an earlier batch or missed.
+    Only a batch that has such rows reads what earlier ones emitted.
     """
     missed = dedupe_by(valid_rows(batch.where((F.col("seq") >= start) & (F.col("seq") < cut))), "seq")
+    if missed.isEmpty():
+        return missed.withColumn("reason", F.lit("behind_state"))
     emitted = (read_batches(batch.sparkSession, f"{out}/rows")
                .where(F.col(BATCH_COLUMN) < batch_id).select("seq"))
     return missed.join(emitted, "seq", "left_anti").withColumn("reason", F.lit("behind_state"))
@@ -90,7 +93,7 @@ def live_batch(batch: DataFrame, batch_id: int, out: str, *, initial: Callable[[
 def start_live_statistics(stream: DataFrame, out: str, checkpoint: str, *,
                           snapshot: DataFrame | None = None, validate: bool = True,
                           printed_max: str = "max",
-                          trigger: dict | None = None,
+                          trigger: dict | None = None, keep_states: int | None = None,
                           after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start the live statistics job on a stream of bucket events.
 
@@ -99,7 +102,11 @@ def start_live_statistics(stream: DataFrame, out: str, checkpoint: str, *,
     below ``out``: ``rows`` (typed), ``lines`` (text, one per row),
     ``quarantine`` and ``state``, each one folder per batch. Lines show the
     column ``printed_max`` as max; ``random`` gives the key's latest value.
+    With ``keep_states`` (2 or more), only so many of the state versions that
+    this start saves stay; without it, all do.
     """
+    saved: list[int] = []
+
     def initial(batch=None):
         if snapshot is not None:
             return snapshot.select(*STATE_COLUMNS)
@@ -108,6 +115,9 @@ def start_live_statistics(stream: DataFrame, out: str, checkpoint: str, *,
     def run(batch: DataFrame, batch_id: int) -> None:
         live_batch(batch, batch_id, out, initial=initial, validate=validate,
                    printed_max=printed_max, after_write=after_write)
+        if keep_states is not None:
+            saved.append(batch_id)
+            drop_old_versions(batch.sparkSession, f"{out}/state", saved, keep_states)
 
     trigger = trigger or {"processingTime": CHECKPOINT_INTERVAL}
     return (stream.writeStream.foreachBatch(run)
@@ -115,14 +125,15 @@ def start_live_statistics(stream: DataFrame, out: str, checkpoint: str, *,
 
 
 def start_key_totals(stream: DataFrame, out: str, checkpoint: str, *,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, keep_states: int | None = None) -> StreamingQuery:
     """Keep each key's latest count, min and max, upserting changed keys per batch.
 
     The aggregation is Spark's own streaming aggregate in update mode (JVM
     state store); each batch's changed keys replace their rows in the next
-    version of the output table.
+    version of the output table. ``keep_states`` is as in :func:`start_live_statistics`.
     """
     totals = stats.keyed_stats(stream)
+    saved: list[int] = []
 
     def run(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
@@ -131,6 +142,9 @@ def start_key_totals(stream: DataFrame, out: str, checkpoint: str, *,
         kept = prev.join(changed.select("bucket"), prev["bucket"].eqNullSafe(changed["bucket"]),
                          "left_anti")
         write_batch(kept.unionByName(changed), out, batch_id)
+        if keep_states is not None:
+            saved.append(batch_id)
+            drop_old_versions(spark, out, saved, keep_states)
 
     trigger = trigger or {"processingTime": CHECKPOINT_INTERVAL}
     return (totals.writeStream.outputMode("update").foreachBatch(run)

@@ -34,7 +34,7 @@ def split_events(spark, odd_dir):
     return path
 
 
-def _run(spark, path, *, snapshot=None, validate=True, fail_after=()):
+def _run(spark, path, *, snapshot=None, validate=True, fail_after=(), keep_states=None):
     run = scratch_path(spark, "stream-test")
     pending = list(fail_after)
 
@@ -47,7 +47,7 @@ def _run(spark, path, *, snapshot=None, validate=True, fail_after=()):
         stream = read_stream(spark, path, "bucket_events", max_files_per_trigger=1)
         q = start_live_statistics(stream, f"{run}/out", f"{run}/checkpoint", snapshot=snapshot,
                                   validate=validate, trigger={"availableNow": True},
-                                  after_write=after_write)
+                                  keep_states=keep_states, after_write=after_write)
         try:
             run_until_done(q)
             break
@@ -87,6 +87,16 @@ def test_state_history_keeps_one_version_per_batch(spark, odd_dir, split_events)
     assert first_keys >= snapshot.select("bucket").distinct().count()
 
 
+def test_old_states_go_and_a_restart_still_finds_its_own(spark, odd_dir, split_events):
+    snapshot = read_table(spark, odd_dir, "stat_snapshot")
+    got, run = _run(spark, split_events, snapshot=snapshot, keep_states=2)
+    assert_matches_sql(got, odd_dir, live.STATISTICS_LIVE_SQL)
+    kept = live.state_history(spark, f"{run}/out").select("batch_id").distinct()
+    assert sorted(r[0] for r in kept.collect()) == [2, 3]
+    got, _ = _run(spark, split_events, snapshot=snapshot, fail_after=(2,), keep_states=2)
+    assert_matches_sql(got, odd_dir, live.STATISTICS_LIVE_SQL)
+
+
 def test_recoverable_write_replays_a_batch_once(spark):
     src = scratch_path(spark, "recover-src")
     for i in range(3):
