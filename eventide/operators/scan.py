@@ -14,9 +14,9 @@ cut into chunks and the same running values come from a two-level prefix scan:
    has chunks, and no join is needed.
 
 Rows per key are counted first, which reads the key columns only. Chunks hold
-about equal numbers of rows, wherever those lie on the order axis: a row's rank
-is estimated from quantiles of the order column, and every ``rows_per_chunk``
-ranks make a chunk. An outlying position therefore leaves the other chunks as
+about equal numbers of rows, wherever those lie on the order axis: they start
+at quantiles of the order column, which are found once, and every
+``rows_per_chunk`` ranks make a chunk. An outlying position therefore leaves the other chunks as
 they are. Keys below the bound (but for the few that share a hash group with a
 larger one) stay whole.
 """
@@ -25,6 +25,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,19 +58,35 @@ class Measure:
             raise ValueError(f"unknown measure kind {self.kind!r}")
 
 
-def order_quantiles(df: DataFrame, order: str) -> Column:
-    """Row count ``n`` and quantiles ``at`` of the order column, as a scalar subquery."""
+def chunk_starts(df: DataFrame, order: str, rows_per_chunk: int) -> list[float]:
+    """Values of the column ``order`` that cut ``df`` into chunks of about ``rows_per_chunk`` rows."""
     fractions = [i / _QUANTILES for i in range(_QUANTILES + 1)]
-    return df.select(F.struct(
-        F.count(order).alias("n"),
-        F.percentile_approx(F.col(order).cast("long"), fractions, 10 * _QUANTILES)
-        .alias("at"))).scalar()
+    n, at = df.agg(F.count(order), F.percentile_approx(
+        F.col(order).cast("long"), fractions, 10 * _QUANTILES)).first()
+    if not n:
+        return []
+    return np.unique(np.interp(np.arange(rows_per_chunk, n, rows_per_chunk), np.multiply(fractions, n), at)).tolist()
+
+
+def add_chunk(df: DataFrame, name: str, position: Column, starts: list[float]) -> DataFrame:
+    """Add ``name``, the number of the chunk that ``position`` lies in; without one, the first."""
+    if not starts:
+        return df.withColumn(name, F.lit(0).cast("long"))
+    at = f"{name}_at"
+    rows = df.withColumn(at, F.coalesce(position.cast("double"), F.lit(float("-inf"))))
+    cut = Bucketizer(splits=[float("-inf"), *starts, float("inf")], inputCol=at, outputCol=name)
+    return cut.transform(rows).withColumn(name, F.col(name).cast("long")).drop(at)
 
 
 def _key_group(keys: list[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_KEY_GROUPS)).cast("int")
 
 
+def in_groups(keys: list[str], groups: list[int]) -> Column:
+    """Whether a row's key is in one of the hash groups."""
+    return _key_group(keys).isin(groups)
+
+
 def large_key_groups(df: DataFrame, keys: list[str], rows_per_chunk: int) -> list[int]:
     """Hash groups of the keys that have more than ``rows_per_chunk`` rows, mostly none.
 
@@ -90,24 +108,8 @@ def with_chunks(df: DataFrame, keys: list[str], order: str, rows_per_chunk: int
     """
     sizes = df if sizes is None else sizes
     groups = large_key_groups(sizes, keys, rows_per_chunk) if groups is None else groups
-    whole = F.lit(0).cast("long")
-    if not groups:
-        return df.withColumn("__chunk", whole)
-    at = F.col("__q.at")
-    position = F.col(order).cast("long")
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(_QUANTILES.bit_length() - 1))])
-    # Binary search for the last quantile at or below the row.
-    below = F.aggregate(steps, F.lit(0), lambda found, step: found + F.when(
-        F.get(at, found + step) <= position, step).otherwise(0))
-    out = df.withColumn("__q", order_quantiles(sizes, order)).withColumn("__below", below)
-    low = F.get(at, F.col("__below")).cast("double")
-    high = F.get(at, F.col("__below") + 1).cast("double")
-    part = F.when(high > low, (position - low) / (high - low)).otherwise(0.0)
-    part = F.least(F.greatest(part, F.lit(0.0)), F.lit(1.0))
-    rank = (F.col("__below") + part) * F.col("__q.n") / F.lit(float(_QUANTILES))
-    chunk = F.coalesce(F.floor(rank / F.lit(float(rows_per_chunk))), F.lit(0)).cast("long")
-    cut = _key_group(keys).isin(groups)
-    return out.withColumn("__chunk", F.when(cut, chunk).otherwise(whole)).drop("__q", "__below")
+    out = add_chunk(df, "__chunk", F.col(order), chunk_starts(sizes, order, rows_per_chunk) if groups else [])
+    return out.withColumn("__chunk", F.when(in_groups(keys, groups), F.col("__chunk")).otherwise(0)) if groups else out
 
 
 def _partial(m: Measure, order: Column) -> Column:

@@ -6,19 +6,15 @@ session, so windows ``[first, last + gap)`` that only touch stay apart. With
 ``merge_touching=True`` a new session starts only when the gap exceeds
 ``gap`` (Spark's ``session_window`` rule).
 
-One window per key marks where sessions start, and one shuffle moves the events.
+Windows per key mark where sessions start, and one shuffle moves the events.
 If a key has too many events for one task, the instant axis is cut into chunks
-(see :mod:`eventide.operators.scan`), still with one shuffle of the events:
+(see :mod:`eventide.operators.scan`), and the same step runs twice:
 
-1. Per ``(key, chunk)`` the last instant (map-side aggregate); a window over
-   these small rows gives each chunk the last instant of the chunks before it.
-2. One window over ``(key, chunk)``, with that carry-in row in front, marks
-   session starts and gives each event the latest start of its chunk at or
-   before it (null when its session began in an earlier chunk).
-3. Events are aggregated to one partial row per session piece; pieces without
-   a start of their own inherit the latest start of earlier chunks (a window
-   over at most two pieces per ``(key, chunk)``) and are merged per session.
+1. Per ``(key, chunk)``, events become sessions, as if no other chunk existed.
+2. Sessions closer than one gap to another chunk are joined per key: at most two
+   for each ``(key, chunk)``. All others are complete and pass through.
 
+Each event is read, shuffled and sorted once, whatever the number of chunks.
 A key holding a large share of all events is spread over as many tasks as it
 has chunks, unlike ``session_window``, whose merge step sorts a key in one task.
 """
@@ -30,25 +26,24 @@ from pyspark.sql import functions as F
 
 from eventide.functions.keys import epoch_millis
 from eventide.operators import scan
-from eventide.operators.scan import Measure
 
 # Aggregate kinds and how a session's pieces are combined.
 KINDS = ("count", "min", "max", "values", "distinct_values")
 
 
-def _partial(kind: str, value: str | None) -> Column:
+def _of_events(kind: str, c: str) -> Column:
+    """An aggregate of the events of a session; lists stay as they come."""
     if kind == "count":
         return F.count(F.lit(1))
-    if kind == "min":
-        return F.min(value)
-    if kind == "max":
-        return F.max(value)
     if kind == "values":
-        return F.collect_list(value)
-    return F.collect_set(value)
+        return F.collect_list(c)
+    if kind == "distinct_values":
+        return F.collect_set(c)
+    return F.min(c) if kind == "min" else F.max(c)
 
 
-def _merge(kind: str, c: str) -> Column:
+def _of_pieces(kind: str, c: str) -> Column:
+    """An aggregate of a session from those of its pieces."""
     if kind == "count":
         return F.sum(c).cast("long")
     if kind == "min":
@@ -56,8 +51,53 @@ def _merge(kind: str, c: str) -> Column:
     if kind == "max":
         return F.max(c)
     if kind == "values":
-        return F.sort_array(F.flatten(F.collect_list(c)))
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(c))))
+        return F.flatten(F.collect_list(c))
+    return F.array_distinct(F.flatten(F.collect_list(c)))
+
+
+def _joined(rows: DataFrame, by: list[str], gap_ms: int, merge_touching: bool, aggregates: list[Column]) -> DataFrame:
+    """Join the spans ``__ms`` to ``__last`` that share ``by`` and lie less than a gap apart."""
+    within = Window.partitionBy(*by).orderBy("__ms")
+    rows = rows.withColumn("__reached", F.max("__last").over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    gap = F.col("__ms") - F.col("__reached")
+    apart = F.col("__reached").isNull() | ((gap > gap_ms) if merge_touching else (gap >= gap_ms))
+    rows = rows.withColumn("__start", F.max(F.when(apart, F.col("__ms"))).over(
+        within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (rows.groupBy(*by, "__start").agg(F.max("__last").alias("__last"), *aggregates)
+            .withColumnRenamed("__start", "__ms"))
+
+
+def _sessions(rows: DataFrame, sizes: DataFrame, aggregates: dict[str, tuple[str, str | None]], gap_ms: int,
+              rows_per_chunk: int, merge_touching: bool = False, spans: bool = False) -> DataFrame:
+    """Sessions of events ``__key, __ms, __last``, or of ``spans`` of events that have the ``aggregates`` already."""
+    merged = [_of_pieces(kind, name).alias(name) for name, (kind, _) in aggregates.items()]
+    first = merged if spans else [_of_events(kind, c).alias(name) for name, (kind, c) in aggregates.items()]
+    groups = scan.large_key_groups(sizes, ["__key"], rows_per_chunk)
+    if groups:
+        starts = scan.chunk_starts(sizes, "__ms", rows_per_chunk)
+        large = scan.in_groups(["__key"], groups)
+
+        def chunk(df: DataFrame, name: str, position: Column) -> DataFrame:
+            return scan.add_chunk(df, name, F.when(large, position), starts)
+
+        rows = chunk(rows, "__chunk", F.col("__ms"))
+        if spans:
+            rows = chunk(rows, "__to", F.col("__last"))
+            # One that reaches into later chunks joins what it meets there, but counts once.
+            rows = rows.withColumn("__in", F.explode(F.sequence("__chunk", "__to")))
+            rows = rows.withColumns({name: F.when(F.col("__in") == F.col("__chunk"), F.col(name)) for name in aggregates}
+                                    | {"__chunk": F.col("__in")})
+        rows = _joined(rows, ["__key", "__chunk"], gap_ms, merge_touching, first)
+        rows = chunk(chunk(rows, "__from", F.col("__ms") - gap_ms), "__to", F.col("__last") + gap_ms)
+        inside = F.when(F.col("__from") == F.col("__to"), F.col("__ms"))
+        rows = _joined(rows.withColumn("__inside", inside), ["__key", "__inside"], gap_ms, merge_touching,
+                       merged)
+    else:
+        rows = _joined(rows, ["__key"], gap_ms, merge_touching, first)
+    lists = {name: F.sort_array(name) for name, (kind, _) in aggregates.items() if kind.endswith("values")}
+    return rows.withColumns(lists).select(
+        F.col("__key").alias("key"), F.timestamp_millis("__ms").alias("start"),
+        F.timestamp_millis(F.col("__last") + F.lit(gap_ms)).alias("end"), *aggregates)
 
 
 def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int = 50, *,
@@ -90,68 +130,8 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
 
     rows = instants(df, *values)
     sizes = rows if sizes is None else instants(sizes)
-    groups = scan.large_key_groups(sizes, ["__key"], rows_per_chunk)
-    rows = scan.with_chunks(rows, ["__key"], "__ms", rows_per_chunk, sizes=sizes, groups=groups)
-    parts = ["__key", "__chunk"] if groups else ["__key"]
-    within = Window.partitionBy(*parts).orderBy("__ms")
-    if groups:
-        earlier = (Window.partitionBy("__key").orderBy("__chunk")
-                   .rowsBetween(Window.unboundedPreceding, -1))
-        last_before = (rows.groupBy("__key", "__chunk")
-                       .agg(F.max("__ms").alias("__last"), F.min("__ms").alias("__first"))
-                       .select("__key", "__chunk",
-                               F.max("__last").over(earlier).alias("__v"),
-                               (F.col("__first") - F.lit(1)).alias("__ms"),
-                               F.lit(True).alias("__carry")))
-        both = (rows.withColumn("__v", F.col("__ms")).withColumn("__carry", F.lit(False))
-                .unionByName(last_before, allowMissingColumns=True))
-        prev = F.max("__v").over(within.rangeBetween(Window.unboundedPreceding, -1))
-        marked = both.withColumn("__prev", prev).where(~F.col("__carry"))
-    else:
-        # Events at one instant are no gap apart, so the row before will do.
-        marked = rows.withColumn("__prev", F.lag("__ms").over(within))
-    gap = F.col("__ms") - F.col("__prev")
-    starts_here = F.col("__prev").isNull() | ((gap > gap_ms) if merge_touching else (gap >= gap_ms))
-    marked = marked.withColumn("__start_at", F.when(starts_here, F.col("__ms")))
-    marked = marked.withColumn("__local", F.max("__start_at").over(
-        within.rangeBetween(Window.unboundedPreceding, 0) if groups
-        else within.rowsBetween(Window.unboundedPreceding, 0)))
-
-    pieces = marked.groupBy("__key", "__chunk", "__local").agg(
-        F.max("__ms").alias("__last"),
-        *[_partial(kind, c).alias(f"__p_{name}") for name, (kind, c) in aggregates.items()])
-    if not groups:
-        return _finished(pieces.withColumn("__session", F.col("__local")), aggregates, gap_ms)
-    # The latest start of each chunk, on every piece of the chunk (the pieces
-    # are already partitioned by key and chunk, so this adds no shuffle).
-    pieces = pieces.withColumn(
-        "__chunk_start", F.max("__local").over(Window.partitionBy("__key", "__chunk")))
-    # Only a chunk's open piece (its session began earlier) and its last closed
-    # piece take part in handing starts across chunks: at most two rows per
-    # (key, chunk), so a hot key's window stays as small as its chunk count.
-    # Both branches keep every column of the pieces, so they share one shuffle.
-    edge = F.col("__local").isNull() | (F.col("__local") == F.col("__chunk_start"))
-    earlier_chunks = (Window.partitionBy("__key").orderBy("__chunk")
-                      .rangeBetween(Window.unboundedPreceding, -1))
-    resolved = (pieces.where(edge)
-                .withColumn("__session", F.coalesce(
-                    F.col("__local"), F.max("__chunk_start").over(earlier_chunks)))
-                .unionByName(pieces.where(~edge).withColumn("__session", F.col("__local")))
-                .drop("__chunk_start"))
-
-    return _finished(resolved, aggregates, gap_ms)
-
-
-def _finished(pieces: DataFrame, aggregates: dict[str, tuple[str, str | None]], gap_ms: int) -> DataFrame:
-    """Whole sessions from their pieces."""
-    out = pieces.groupBy("__key", "__session").agg(
-        F.max("__last").alias("__last"),
-        *[_merge(kind, f"__p_{name}").alias(name) for name, (kind, _) in aggregates.items()])
-    return out.select(
-        F.col("__key").alias("key"),
-        F.timestamp_millis("__session").alias("start"),
-        F.timestamp_millis(F.col("__last") + F.lit(gap_ms)).alias("end"),
-        *aggregates.keys())
+    return _sessions(rows.withColumn("__last", F.col("__ms")), sizes, aggregates, gap_ms, rows_per_chunk,
+                     merge_touching)
 
 
 def merge_sessions(pieces: DataFrame, gap_ms: int = 50, *,
@@ -165,21 +145,9 @@ def merge_sessions(pieces: DataFrame, gap_ms: int = 50, *,
     read, so late events can extend, join or add saved sessions.
     """
     aggregates = aggregates or {"count": ("count", None)}
-    instants = pieces.select(F.col("key").alias("__key"), F.unix_millis("start").alias("__ms"))
     rows = pieces.select(F.col("key").alias("__key"), F.unix_millis("start").alias("__ms"),
-                         (F.unix_millis("end") - F.lit(gap_ms)).alias("__last"),
-                         *[F.col(name).alias(f"__p_{name}") for name in aggregates])
-    # One row per key and start, so that a row's predecessors are those that start earlier.
-    rows = rows.groupBy("__key", "__ms").agg(
-        F.max("__last").alias("__last"),
-        *[_merge(kind, f"__p_{name}").alias(f"__p_{name}") for name, (kind, _) in aggregates.items()])
-    rows = scan.running(rows, ["__key"], "__ms", [Measure("__reached", "max", "__last")],
-                        frame="exclusive", sizes=instants, rows_per_chunk=rows_per_chunk)
-    apart = F.col("__reached").isNull() | (F.col("__ms") - F.col("__reached") >= gap_ms)
-    rows = scan.running(rows.withColumn("__start_at", F.when(apart, F.col("__ms"))), ["__key"], "__ms",
-                        [Measure("__session", "max", "__start_at")], frame="inclusive",
-                        sizes=instants, rows_per_chunk=rows_per_chunk)
-    return _finished(rows, aggregates, gap_ms)
+                         (F.unix_millis("end") - F.lit(gap_ms)).alias("__last"), *aggregates)
+    return _sessions(rows, rows, aggregates, gap_ms, rows_per_chunk, spans=True)
 
 
 def session_changes(saved: DataFrame, merged: DataFrame) -> DataFrame:

@@ -49,10 +49,11 @@ def session_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_session_stream(spark: SparkSession, events: DataFrame, store: str,
                          gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions of a stream of bucket events after its end, which closes all that are open."""
-    keyed = events.select(prefixed_key("bucket").alias("key"), "event_ts", "random")
+    keyed = events.select(F.col("bucket").alias("key"), "event_ts", "random")
     run_until_done(start_session_pieces(keyed, store, f"{store}/checkpoint", key="key", ts="event_ts",
                                         gap_ms=gap_ms, aggregates=VALUES, trigger=AVAILABLE_NOW))
-    write_batch(complete_sessions(spark, store, gap_ms, VALUES), f"{store}/sessions", 0)
+    write_batch(complete_sessions(spark, store, gap_ms, VALUES).withColumn("key", prefixed_key("key")),
+                f"{store}/sessions", 0)
     return read_written(spark, f"{store}/sessions").withColumnRenamed("key", "bucket")
 
 
@@ -67,18 +68,20 @@ def upsert_late_events(spark: SparkSession, events: DataFrame, store: str,
     """Build sessions without late events, save them, then merge the late events in.
 
     An event is late if its source had reached a later time before. ``store``
-    gets the saved ``sessions``, the ``merged`` ones, and the events as read
-    once. The merge reads the saved sessions and the late events only. Returns
+    gets the saved ``sessions``, those of the late events alone, the ``merged``
+    ones, and the events as read once. The merge reads no events again. Returns
     every session with its ``change``.
     """
-    marked = bounded_watermark(dedupe_by(events, "seq")).where(F.col("event_ts").isNotNull()).select(
-        prefixed_key("bucket").alias("key"), "event_ts", "random", F.coalesce("is_late", F.lit(False)).alias("late"))
+    # Copies of an event meet the same watermark, so they can go after it is known, without the source's text.
+    marked = bounded_watermark(events.select("seq", "bucket", "random", "source", "event_ts")).select(
+        "seq", F.col("bucket").alias("key"), "event_ts", "random", F.coalesce("is_late", F.lit(False)).alias("late"))
+    marked = dedupe_by(marked, "seq").where(F.col("event_ts").isNotNull()).drop("seq")
     marked.write.partitionBy("late").parquet(f"{store}/events")
     events = spark.read.schema(marked.schema).parquet(f"{store}/events")
 
-    sessionize(events.where("not late"), "key", "event_ts", gap_ms, aggregates=STATS).write.parquet(f"{store}/sessions")
-    saved = spark.read.parquet(f"{store}/sessions")
-    late = sessionize(events.where("late"), "key", "event_ts", gap_ms, aggregates=STATS)
+    for name, part in (("sessions", "not late"), ("late-sessions", "late")):
+        sessionize(events.where(part), "key", "event_ts", gap_ms, aggregates=STATS).write.parquet(f"{store}/{name}")
+    saved, late = (spark.read.parquet(f"{store}/{name}") for name in ("sessions", "late-sessions"))
     merge_sessions(saved.unionByName(late), gap_ms, aggregates=STATS).write.parquet(f"{store}/merged")
     return session_changes(saved, spark.read.parquet(f"{store}/merged"))
 
@@ -87,7 +90,7 @@ def session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of the bucket events after late ones were merged in, and how each changed."""
     changes = upsert_late_events(spark, read_table(spark, data_dir, "bucket_events"),
                                  scratch_path(spark, "session-upsert"))
-    return changes.withColumnRenamed("key", "bucket")
+    return changes.withColumn("key", prefixed_key("key")).withColumnRenamed("key", "bucket")
 
 
 def _sessions_of(rows: str) -> str:

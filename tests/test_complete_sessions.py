@@ -33,6 +33,28 @@ def test_pieces_merge_to_the_sessions_of_all_events(spark, odd_dir, rows_per_chu
     assert rows(merged) == rows(whole)
 
 
+def test_a_long_saved_session_takes_in_what_lies_in_later_chunks(spark):
+    # One session over many chunks, a piece inside it, and one that starts a gap after its end.
+    spans = [("k", 0, 1050, 30), ("k", 600, 650, 1), ("k", 1050, 1100, 1)] + [("k", 2000 + 100 * i, 2050 + 100 * i, 1)
+                                                                              for i in range(20)]
+    pieces = spark.createDataFrame(spans, "key string, a long, b long, count long").select(
+        "key", F.timestamp_millis("a").alias("start"), F.timestamp_millis("b").alias("end"), "count")
+    merged = sessions.merge_sessions(pieces, 50, rows_per_chunk=1)
+    got = merged.select(F.unix_millis("start"), F.unix_millis("end"), "count").collect()
+    assert sorted(map(tuple, got)) == [(0, 1050, 31)] + [s[1:] for s in spans[2:]]
+
+
+def test_merging_reads_its_input_once_for_the_sessions(spark):
+    # A hot key is cut into chunks; the pieces are still scanned and shuffled by one branch only.
+    folder = scratch_path(spark, "pieces")
+    spark.range(40).select(F.lit("hot").alias("key"), F.timestamp_millis(F.col("id") * 100).alias("start"),
+                           F.timestamp_millis(F.col("id") * 100 + 50).alias("end"),
+                           F.lit(1).cast("long").alias("count")).write.parquet(folder)
+    merged = sessions.merge_sessions(spark.read.parquet(folder), 50, rows_per_chunk=5)
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1 and merged.count() == 40
+
+
 def test_a_late_event_extends_and_joins_saved_sessions(spark):
     events = spark.createDataFrame([(1, 0), (2, 80), (3, 40), (4, 500), (5, 300)], "seq long, ms long").select(
         "seq", F.lit(1).cast("long").alias("bucket"), F.lit(None).cast("long").alias("random"),

@@ -72,3 +72,11 @@ def test_only_keys_above_the_bound_are_cut(spark):
 def test_chunks_of_rows_without_an_order_value(spark):
     df = spark.createDataFrame([(None, "a"), (3, "a")], "t long, k string")
     assert scan.with_chunks(df, ["k"], "t", 1).count() == 2
+
+
+def test_chunks_are_cut_at_plain_numbers(spark):
+    # No row carries the quantiles along: they are found once, before the rows are read.
+    df = spark.range(1000).select(F.col("id").alias("t"), F.lit("a").alias("k"))
+    cut = scan.with_chunks(df, ["k"], "t", 100)
+    assert "percentile" not in cut._jdf.queryExecution().analyzed().toString()
+    assert cut.select("__chunk").distinct().count() == 10
