@@ -2,9 +2,11 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.operators.user import flat_map_records, map_records
 from eventide.plans import events, user, watermarks
+from eventide.session import scratch_path
 from helpers import assert_matches_sql, rows
 
 LARGE = 2 ** 53 + 1
@@ -35,3 +37,14 @@ def test_times_are_utc_in_any_session(spark, small_dir):
         assert [rows(job(spark, small_dir)) for job in jobs] == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_million_events_are_one_micro_batch(spark):
+    store = scratch_path(spark, "one-batch")
+    spark.range((1 << 20) + 1).select(
+        F.col("id").alias("seq"), (F.col("id") % 5).alias("bucket"), F.col("id").alias("random"),
+        F.timestamp_millis("id").alias("event_ts"), F.lit("a").alias("source"),
+        F.timestamp_millis("id").alias("arrived_at")).write.parquet(f"{store}/bucket_events.parquet")
+    out = user.run_keyed(spark, store, f"{store}/run")
+    state = user.saved_state(spark, f"{store}/run/checkpoint", 0)
+    assert state.agg(F.sum("count")).first()[0] == out.count() == (1 << 20) + 1
