@@ -82,9 +82,10 @@ SELECT range AS seq, make_timestamp(1772323200000000 + range * 10000) AS ts FROM
 
 def _bucket_sessions(spark, data_dir, aggregates, merge_touching=False):
     events = _events(spark, data_dir)
-    out = sessions.sessionize(events, prefixed_key("bucket"), "event_ts", SESSION_GAP_MS,
+    # Numbers are smaller than their texts to move and faster to sort.
+    out = sessions.sessionize(events, "bucket", "event_ts", SESSION_GAP_MS,
                               aggregates=aggregates, merge_touching=merge_touching)
-    return out.withColumnRenamed("key", "bucket")
+    return out.withColumn("key", prefixed_key("key")).withColumnRenamed("key", "bucket")
 
 
 def _value_aggregates():

@@ -8,6 +8,7 @@ from eventide.operators import sessions
 from eventide.plans import events as event_plans
 from eventide.plans import sessions as plans
 from eventide.sources.generators import periodic_ticks
+from eventide.sources.tables import read_table
 from helpers import assert_matches_sql
 
 
@@ -28,6 +29,19 @@ def test_exact_gap_starts_a_new_session(spark, chunk):
     assert _bounds(out) == [(0, 109, 3), (109, 159, 1), (200, 250, 1)]
 
 
+@pytest.mark.parametrize("chunk", [2, 1 << 20])
+def test_events_are_read_once_for_the_sessions(spark, small_dir, chunk):
+    events = read_table(spark, small_dir, "bucket_events")
+    out = sessions.sessionize(events, "bucket", "event_ts", 50, rows_per_chunk=chunk)
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+def test_sessions_are_sorted_by_number_not_text(spark, small_dir):
+    plan = plans.session_stats_table(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # Plans are printed from the result down: the text is made after the windows.
+    assert 0 < plan.index("bucket-") < plan.index("Window") and plan.count("bucket-") == 1
+
+
 def test_touching_windows_merge_when_asked(spark):
     out = sessions.sessionize(_one_key(spark, [0, 10, 59, 109, 200]), "key", "ts", 50,
                               merge_touching=True)
