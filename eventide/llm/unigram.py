@@ -21,6 +21,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,9 @@ UNKNOWN_PENALTY = 10.0
 _WORDS = re.compile(" +[^ ]*")
 # Longer words are encoded one by one: too few have such a length to advance together.
 _LONG_WORD = 512
-# Bytes of words that advance together, and of ids that are decoded together.
-_CELLS, _DECODED = 1 << 19, 1 << 19
+# Bytes of words that advance together, of text that is encoded and of ids that are decoded
+# together. A task's workers keep to a small share of memory only if all three stay small.
+_CELLS, _ENCODED, _DECODED = 1 << 17, 1 << 20, 1 << 19
 
 
 class DoubleArray:
@@ -249,6 +251,22 @@ def decode(ids: np.ndarray, bounds: np.ndarray, pieces: Pieces) -> list[str]:
     return [data[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
 
 
+def encoded(texts: pa.Array, encoder: PieceEncoder) -> pa.Array:
+    """The ids of each text as one binary value, worked out for a slice of the texts at a time."""
+    parts = [_encoded(texts.slice(a, b - a), encoder) for a, b in slices(texts, _ENCODED)]
+    return pa.concat_arrays(parts or [pa.array([], pa.binary())])
+
+
+def _encoded(texts: pa.Array, encoder: PieceEncoder) -> pa.Array:
+    bounds, ids = encoder.encode(texts)
+    # The mark before an empty text is no piece of it.
+    some = np.diff(bounds) * (pc.fill_null(pc.binary_length(texts), 0).to_numpy(False) > 0)
+    ids = ids[ranges(bounds[:-1], some)]
+    ends = np.concatenate([[0], np.cumsum(some)])
+    return pa.Array.from_buffers(pa.binary(), len(texts), [
+        None, pa.py_buffer((ends * 4).astype("<i4")), pa.py_buffer(ids.astype("<u4"))])
+
+
 class PieceCodec:
     """Column functions that encode and decode with one model; it is broadcast once."""
 
@@ -265,14 +283,7 @@ class PieceCodec:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = PieceEncoder(pieces.value)
             for texts in batches:
-                bounds, ids = encoder.encode(texts)
-                # The mark before an empty text is no piece of it.
-                some = np.diff(bounds) * np.array([bool(len(t.as_buffer() or b"")) if t.is_valid else False
-                                                   for t in texts])
-                ids = ids[ranges(bounds[:-1], some)]
-                ends = np.concatenate([[0], np.cumsum(some)])
-                yield pa.Array.from_buffers(pa.binary(), len(texts), [
-                    None, pa.py_buffer((ends * 4).astype("<i4")), pa.py_buffer(ids.astype("<u4"))])
+                yield encoded(texts, encoder)
         return encode(text)
 
     def decode(self, ids: Column | str) -> Column:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -160,6 +161,19 @@ def test_long_words_have_the_same_pieces_as_in_parts(monkeypatch):
     assert time.monotonic() - started < 30
 
 
+def test_pieces_of_many_texts_need_little_memory():
+    pieces = unigram.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], unigram.MODEL_FILE))
+    texts = pa.array(["a bc " * 20_000] * 100)
+    encoder = unigram.PieceEncoder(pieces)
+    one = unigram.encoded(texts[:1], encoder)[0]
+    tracemalloc.start()
+    try:
+        assert unigram.encoded(texts, encoder).unique().to_pylist() == [one.as_py()]
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_fingerprints_compare_with_the_next_document(docs):
     rows = {r.doc_id: r for r in fingerprints.edit_trial(docs).collect()}
     assert sorted(rows) == list(range(len(ODD)))
