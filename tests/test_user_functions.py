@@ -4,9 +4,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.user import flat_map_records, map_records
+from eventide.operators.user import flat_map_records, map_records, packed_by_key, process_keyed
 from eventide.plans import events, user, watermarks
 from eventide.session import scratch_path
+from eventide.streaming.sinks import run_until_done
 from helpers import assert_matches_sql, rows
 
 LARGE = 2 ** 53 + 1
@@ -48,3 +49,32 @@ def test_a_million_events_are_one_micro_batch(spark):
     out = user.run_keyed(spark, store, f"{store}/run")
     state = user.saved_state(spark, f"{store}/run/checkpoint", 0)
     assert state.agg(F.sum("count")).first()[0] == out.count() == (1 << 20) + 1
+
+
+def test_rows_of_a_key_are_packed_into_one_record(spark):
+    df = spark.range(1000).select("id", (F.col("id") % 3).alias("k"),
+                                  F.when(F.col("id") % 2 == 0, F.col("id")).alias("even")).coalesce(1)
+    packed = {r.k: r for r in packed_by_key(df, ["k"]).collect()}
+    assert {k: r.id for k, r in packed.items()} == {k: list(range(k, 1000, 3)) for k in range(3)}
+    assert packed[1].even == [None if i % 2 else i for i in range(1, 1000, 3)]
+
+
+def test_keyed_functions_get_every_type(spark):
+    store = scratch_path(spark, "types")
+    schema = "seq long, k string, name string, at timestamp, value double, small int, big long"
+    df = spark.range(40).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 4 > 0, F.concat(F.lit("k"), F.col("id") % 4)).alias("k"),
+        F.when(F.col("id") % 5 > 0, F.concat(F.lit("n"), "id")).alias("name"),
+        F.when(F.col("id") % 7 > 0, F.timestamp_millis(F.col("id") * 1001)).alias("at"),
+        (F.col("id") / 8).alias("value"), F.col("id").cast("int").alias("small"),
+        F.when(F.col("id") % 3 > 0, F.col("id") + LARGE).alias("big"))
+    df.write.parquet(f"{store}/in")
+
+    def same(key, rows, state):
+        assert rows["seq"].is_monotonic_increasing
+        return rows.assign(k=key[0]), ((state or (0,))[0] + len(rows),)
+
+    out = process_keyed(spark.readStream.schema(df.schema).parquet(f"{store}/in"), "k", same, schema, "n long", "seq")
+    run_until_done(out.writeStream.format("parquet").option("path", f"{store}/out")
+                   .option("checkpointLocation", f"{store}/checkpoint").trigger(availableNow=True).start())
+    assert rows(spark.read.parquet(f"{store}/out")) == rows(df)
