@@ -67,9 +67,9 @@ def _joined(rows: DataFrame, by: list[str], gap_ms: int, merge_touching: bool, a
             .withColumnRenamed("__start", "__ms"))
 
 
-def _spread(rows: DataFrame, by: list[str], chunks: int) -> DataFrame:
-    """Deal rows to at least four tasks for each chunk's worth, so that a task's share stays bounded."""
-    tasks = 4 * chunks
+def _spread(rows: DataFrame, by: list[str], count: int) -> DataFrame:
+    """Deal about ``count`` rows to four tasks for each ``scan.ROWS_PER_CHUNK``, so that a task's share stays bounded."""
+    tasks = 4 * count // scan.ROWS_PER_CHUNK
     few = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows if few else rows.repartition(tasks, *by)
 
@@ -94,11 +94,11 @@ def _sessions(rows: DataFrame, sizes: DataFrame, aggregates: dict[str, tuple[str
             rows = rows.withColumn("__in", F.explode(F.sequence("__chunk", "__to")))
             rows = rows.withColumns({name: F.when(F.col("__in") == F.col("__chunk"), F.col(name)) for name in aggregates}
                                     | {"__chunk": F.col("__in")})
-        rows = _joined(_spread(rows, ["__key", "__chunk"], len(starts) + 1), ["__key", "__chunk"], gap_ms,
+        rows = _joined(_spread(rows, ["__key", "__chunk"], (len(starts) + 1) * rows_per_chunk), ["__key", "__chunk"], gap_ms,
                        merge_touching, first)
         rows = chunk(chunk(rows, "__from", F.col("__ms") - gap_ms), "__to", F.col("__last") + gap_ms)
         inside = F.when(F.col("__from") == F.col("__to"), F.col("__ms"))
-        rows = _spread(rows.withColumn("__inside", inside), ["__key", "__inside"], len(starts) + 1)
+        rows = _spread(rows.withColumn("__inside", inside), ["__key", "__inside"], (len(starts) + 1) * rows_per_chunk)
         rows = _joined(rows, ["__key", "__inside"], gap_ms, merge_touching, merged)
     else:
         rows = _joined(rows, ["__key"], gap_ms, merge_touching, first)

@@ -119,7 +119,8 @@ def test_sessions_spanning_many_chunks(spark, odd_dir, merge_touching, op):
     assert_matches_sql(out, odd_dir, sql)
 
 
-def test_sessions_of_a_large_key_are_dealt_to_more_tasks(spark):
+def test_sessions_of_a_large_key_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sessions.scan, "ROWS_PER_CHUNK", 100)
     events = spark.range(4000).select((F.col("id") % 1).alias("k"), F.timestamp_millis(F.col("id") * 100).alias("at"))
     out = sessions.sessionize(events, "k", "at", rows_per_chunk=100).groupBy(F.spark_partition_id()).count()
     assert out.agg(F.sum("count"), F.max("count") < 400).first() == (4000, True)
