@@ -43,28 +43,31 @@ def _of_events(kind: str, c: str) -> Column:
 
 
 def _of_pieces(kind: str, c: str) -> Column:
-    """An aggregate of a session from those of its pieces."""
+    """An aggregate of a session from those of its pieces; lists become a list of lists."""
     if kind == "count":
-        return F.sum(c).cast("long")
-    if kind == "min":
-        return F.min(c)
-    if kind == "max":
-        return F.max(c)
-    if kind == "values":
-        return F.flatten(F.collect_list(c))
-    return F.array_distinct(F.flatten(F.collect_list(c)))
+        return F.sum(c)
+    if kind.endswith("values"):
+        return F.collect_list(c)
+    return F.min(c) if kind == "min" else F.max(c)
 
 
-def _joined(rows: DataFrame, by: list[str], gap_ms: int, merge_touching: bool, aggregates: list[Column]) -> DataFrame:
-    """Join the spans ``__ms`` to ``__last`` that share ``by`` and lie less than a gap apart."""
+def _joined(rows: DataFrame, by: list[str], gap_ms: int, merge_touching: bool,
+            aggregates: dict[str, Column]) -> DataFrame:
+    """Join the spans ``__ms`` to ``__last`` that share ``by`` and lie less than a gap apart.
+
+    A session's aggregates are read off its first row. The rows are sorted by then, so this
+    costs one more pass, whereas grouping them into lists would sort them twice again.
+    """
     within = Window.partitionBy(*by).orderBy("__ms")
     rows = rows.withColumn("__reached", F.max("__last").over(within.rowsBetween(Window.unboundedPreceding, -1)))
     gap = F.col("__ms") - F.col("__reached")
-    apart = F.col("__reached").isNull() | ((gap > gap_ms) if merge_touching else (gap >= gap_ms))
-    rows = rows.withColumn("__start", F.max(F.when(apart, F.col("__ms"))).over(
+    first = F.col("__reached").isNull() | ((gap > gap_ms) if merge_touching else (gap >= max(gap_ms, 1)))
+    rows = rows.withColumn("__first", first).withColumn("__start", F.max(F.when(first, F.col("__ms"))).over(
         within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (rows.groupBy(*by, "__start").agg(F.max("__last").alias("__last"), *aggregates)
-            .withColumnRenamed("__start", "__ms"))
+    session = Window.partitionBy(*by, "__start")
+    found = {"__last": F.max("__last")} | aggregates
+    return (rows.select(*by, "__ms", "__first", *[c.over(session).alias(name) for name, c in found.items()])
+            .where("__first").drop("__first"))
 
 
 def _spread(rows: DataFrame, by: list[str], count: int) -> DataFrame:
@@ -75,10 +78,20 @@ def _spread(rows: DataFrame, by: list[str], count: int) -> DataFrame:
 
 
 def _sessions(rows: DataFrame, sizes: DataFrame, aggregates: dict[str, tuple[str, str | None]], gap_ms: int,
-              rows_per_chunk: int, merge_touching: bool = False, spans: bool = False) -> DataFrame:
+              rows_per_chunk: int, merge_touching: bool = False, spans: bool = False, whole: bool = True) -> DataFrame:
     """Sessions of events ``__key, __ms, __last``, or of ``spans`` of events that have the ``aggregates`` already."""
-    merged = [_of_pieces(kind, name).alias(name) for name, (kind, _) in aggregates.items()]
-    first = merged if spans else [_of_events(kind, c).alias(name) for name, (kind, c) in aggregates.items()]
+    merged = {name: _of_pieces(kind, name) for name, (kind, _) in aggregates.items()}
+    flat = {name: F.array_distinct(F.flatten(name)) if kind == "distinct_values" else F.flatten(name)
+            for name, (kind, _) in aggregates.items() if kind.endswith("values")}
+
+    def join_pieces(rows: DataFrame, by: list[str]) -> DataFrame:
+        return _joined(rows, by, gap_ms, merge_touching, merged).withColumns(flat)
+
+    def join_first(rows: DataFrame, by: list[str]) -> DataFrame:
+        if spans:
+            return join_pieces(rows, by)
+        return _joined(rows, by, gap_ms, merge_touching, {name: _of_events(*a) for name, a in aggregates.items()})
+
     groups = scan.large_key_groups(sizes, ["__key"], rows_per_chunk)
     if groups:
         starts = scan.chunk_starts(sizes, "__ms", rows_per_chunk)
@@ -94,14 +107,15 @@ def _sessions(rows: DataFrame, sizes: DataFrame, aggregates: dict[str, tuple[str
             rows = rows.withColumn("__in", F.explode(F.sequence("__chunk", "__to")))
             rows = rows.withColumns({name: F.when(F.col("__in") == F.col("__chunk"), F.col(name)) for name in aggregates}
                                     | {"__chunk": F.col("__in")})
-        rows = _joined(_spread(rows, ["__key", "__chunk"], (len(starts) + 1) * rows_per_chunk), ["__key", "__chunk"], gap_ms,
-                       merge_touching, first)
-        rows = chunk(chunk(rows, "__from", F.col("__ms") - gap_ms), "__to", F.col("__last") + gap_ms)
-        inside = F.when(F.col("__from") == F.col("__to"), F.col("__ms"))
-        rows = _spread(rows.withColumn("__inside", inside), ["__key", "__inside"], (len(starts) + 1) * rows_per_chunk)
-        rows = _joined(rows, ["__key", "__inside"], gap_ms, merge_touching, merged)
+        count = (len(starts) + 1) * rows_per_chunk
+        rows = join_first(_spread(rows, ["__key", "__chunk"], count), ["__key", "__chunk"])
+        if whole:
+            rows = chunk(chunk(rows, "__from", F.col("__ms") - gap_ms), "__to", F.col("__last") + gap_ms)
+            inside = F.when(F.col("__from") == F.col("__to"), F.col("__ms"))
+            rows = join_pieces(_spread(rows.withColumn("__inside", inside), ["__key", "__inside"], count),
+                               ["__key", "__inside"])
     else:
-        rows = _joined(rows, ["__key"], gap_ms, merge_touching, first)
+        rows = join_first(rows, ["__key"])
     lists = {name: F.sort_array(name) for name, (kind, _) in aggregates.items() if kind.endswith("values")}
     return rows.withColumns(lists).select(
         F.col("__key").alias("key"), F.timestamp_millis("__ms").alias("start"),
@@ -112,7 +126,7 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
                aggregates: dict[str, tuple[str, str | None]] | None = None,
                merge_touching: bool = False,
                rows_per_chunk: int = scan.ROWS_PER_CHUNK,
-               sizes: DataFrame | None = None) -> DataFrame:
+               sizes: DataFrame | None = None, whole: bool = True) -> DataFrame:
     """One row per session: ``key, start, end`` and the requested aggregates.
 
     ``ts`` is truncated to whole milliseconds; rows with a null ``ts`` are left
@@ -123,6 +137,8 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
 
     ``rows_per_chunk`` and ``sizes`` (a table with the columns that ``key`` and
     ``ts`` read) are those of :func:`eventide.operators.scan.with_chunks`.
+    Unless ``whole``, a session that reaches over several chunks comes in pieces,
+    which :func:`merge_sessions` joins.
     """
     aggregates = aggregates or {"count": ("count", None)}
     for kind, _ in aggregates.values():
@@ -139,7 +155,7 @@ def sessionize(df: DataFrame, key: str | Column, ts: str | Column, gap_ms: int =
     rows = instants(df, *values)
     sizes = rows if sizes is None else instants(sizes)
     return _sessions(rows.withColumn("__last", F.col("__ms")), sizes, aggregates, gap_ms, rows_per_chunk,
-                     merge_touching)
+                     merge_touching, whole=whole)
 
 
 def merge_sessions(pieces: DataFrame, gap_ms: int = 50, *,

@@ -47,7 +47,8 @@ def start_session_pieces(stream: DataFrame, store: str, checkpoint: str, *, key:
     none of the others. :func:`complete_sessions` joins them.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(sessionize(batch, key, ts, gap_ms, aggregates=aggregates), f"{store}/open", batch_id)
+        pieces = sessionize(batch, key, ts, gap_ms, aggregates=aggregates, whole=False)
+        write_batch(pieces, f"{store}/open", batch_id)
 
     return (stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": CHECKPOINT_INTERVAL})).start())

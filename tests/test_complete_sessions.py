@@ -33,6 +33,16 @@ def test_pieces_merge_to_the_sessions_of_all_events(spark, odd_dir, rows_per_chu
     assert rows(merged) == rows(whole)
 
 
+def test_sessions_cut_by_chunks_merge_to_whole_ones(spark, odd_dir):
+    events = read_table(spark, odd_dir, "bucket_events")
+    whole, cut = (sessions.sessionize(events, "bucket", "event_ts", 5000, aggregates=plans.VALUES, rows_per_chunk=3,
+                                      whole=w) for w in (True, False))
+    assert cut.count() > whole.count()
+    assert rows(sessions.merge_sessions(cut, 5000, aggregates=plans.VALUES)) == rows(whole)
+    # Grouping into lists would sort all events twice again.
+    assert "ObjectHashAggregate" not in whole._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_long_saved_session_takes_in_what_lies_in_later_chunks(spark):
     # One session over many chunks, a piece inside it, and one that starts a gap after its end.
     spans = [("k", 0, 1050, 30), ("k", 600, 650, 1), ("k", 1050, 1100, 1)] + [("k", 2000 + 100 * i, 2050 + 100 * i, 1)
