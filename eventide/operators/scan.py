@@ -135,7 +135,8 @@ def _combine(m: Measure, c: str, w) -> Column:
 
 def running(df: DataFrame, keys: list[str], order: str, measures: list[Measure], *,
             frame: str = "rows", ties: tuple[str, ...] = (), seed: DataFrame | None = None,
-            sizes: DataFrame | None = None, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+            sizes: DataFrame | None = None, rows_per_chunk: int = ROWS_PER_CHUNK,
+            drop_copies: bool = False) -> DataFrame:
     """Add running ``measures`` per ``keys`` in ``order`` to every row of ``df``.
 
     ``frame`` picks which earlier rows a row sees:
@@ -153,7 +154,13 @@ def running(df: DataFrame, keys: list[str], order: str, measures: list[Measure],
     group. A count over no rows is 0, the other measures are null.
 
     ``rows_per_chunk`` and ``sizes`` are those of :func:`with_chunks`.
+
+    With ``drop_copies``, rows of a key with equal order value are copies and one of
+    them is returned. They are neighbours here, so no shuffle has to bring them
+    together. A running ``count`` would still count each, so it is not allowed then.
     """
+    if drop_copies and any(m.kind == "count" for m in measures):
+        raise ValueError("copies would be counted; drop them first")
     if frame not in ("rows", "inclusive", "exclusive"):
         raise ValueError(f"unknown frame {frame!r}")
     order_col = F.struct(order, *ties) if ties else F.col(order)
@@ -201,6 +208,9 @@ def running(df: DataFrame, keys: list[str], order: str, measures: list[Measure],
         if m.kind == "count":
             value = F.coalesce(value, F.lit(0).cast("long"))
         out = out.withColumn(m.name, value)
+    if drop_copies:
+        out = out.withColumn("__before", F.lag("__ord").over(Window.partitionBy(*within).orderBy("__ord")))
+        out = out.where(F.col("__before").isNull() | (F.col("__before") != F.col("__ord")))
     if carry is not None:
         out = out.where(~F.col("__carry"))
-    return out.drop("__carry", "__ord", "__chunk", *tmp.values())
+    return out.drop("__carry", "__before", "__ord", "__chunk", *tmp.values())

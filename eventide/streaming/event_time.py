@@ -14,6 +14,9 @@ statistics, and reads those of the batch before.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.keys import prefixed_key
 from eventide.operators import scan, stats
 from eventide.operators.scan import Measure
-from eventide.operators.validate import dedupe_by, reject_reason
+from eventide.operators.validate import reject_reason
 from eventide.streaming.batches import BATCH_COLUMN, previous_state, read_batches, write_batch
 from eventide.streaming.sinks import CHECKPOINT_INTERVAL
 
@@ -32,16 +35,19 @@ _EARLIEST = -(1 << 62)
 
 def _group_watermark(reached: list[Column]) -> Column:
     """The least of the sources' times; null until each has one."""
-    return F.when(~F.array_contains(F.transform(F.array(*reached), lambda t: t.isNull()), True),
-                  F.array_min(F.array(*reached)))
+    if not reached:
+        return F.lit(None).cast("long")
+    least = F.least(*reached) if len(reached) > 1 else reached[0]
+    return F.when(reduce(and_, [t.isNotNull() for t in reached]), least)
 
 
 def with_group_watermark(events: DataFrame, sources: list[str], before: DataFrame | None = None,
                          delay_us: int = 0) -> DataFrame:
     """Add ``group_us``, the watermark (epoch microseconds) that each event meets.
 
-    Only events at smaller positions count. ``before`` is one row with the times
-    ``s0, s1, ...`` that the sources had reached already.
+    Only events at smaller positions count. Of the copies of an event, one is
+    returned. ``before`` is one row with the times ``s0, s1, ...`` that the
+    sources had reached already.
     """
     names = [f"s{i}" for i in range(len(sources))]
     us = F.unix_micros("event_ts") - F.lit(delay_us)
@@ -49,7 +55,7 @@ def with_group_watermark(events: DataFrame, sources: list[str], before: DataFram
         {f"at_{n}": F.when(F.col("source") == s, us) for n, s in zip(names, sources)})
     seed = None if before is None else before.select(F.lit(0).alias("all"), *names)
     rows = scan.running(rows, ["all"], "seq", [Measure(n, "max", f"at_{n}") for n in names],
-                        frame="exclusive", seed=seed)
+                        frame="exclusive", seed=seed, drop_copies=True)
     return rows.withColumn("group_us", _group_watermark([F.col(n) for n in names])).drop(
         "all", *names, *[f"at_{n}" for n in names])
 
@@ -82,8 +88,8 @@ def start_event_time_statistics(stream: DataFrame, out: str, checkpoint: str, so
         us = F.unix_micros("event_ts")
         late = (us < F.col("group_us")) & F.col("group_us").isNotNull()
         reason = F.coalesce(reject_reason(), F.when(us.isNull(), "event_ts_null"), F.when(late, "late"))
-        write_batch(with_group_watermark(dedupe_by(batch, "seq"), sources, reached, delay_us)
-                    .withColumn("reason", reason), f"{out}/marked", batch_id)
+        write_batch(with_group_watermark(batch, sources, reached, delay_us).withColumn("reason", reason),
+                    f"{out}/marked", batch_id)
         marked = spark.read.parquet(f"{out}/marked/{BATCH_COLUMN}={batch_id}")
         write_batch(marked.where("reason is not null"), f"{out}/quarantine", batch_id)
 

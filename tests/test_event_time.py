@@ -5,9 +5,11 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators import scan
 from eventide.plans import corrections, event_time
 from eventide.session import scratch_path
 from eventide.sources.tables import read_stream, read_table, write_in_order
+from eventide.streaming.event_time import with_group_watermark
 from helpers import assert_matches_sql, rows
 
 
@@ -46,6 +48,17 @@ def test_a_slow_source_loses_no_rows(spark):
     assert [(r["seq"], r["reason"]) for r in late.collect()] == [(4, "late")]
 
 
+@pytest.mark.parametrize("rows_per_chunk", [2, 1 << 20])
+def test_copies_of_an_event_are_dropped_while_its_watermark_is_found(spark, monkeypatch, rows_per_chunk):
+    # Made-up events: positions 1 and 3 were delivered more than once.
+    sent = [(0, "a", 10), (1, "b", 5), (1, "b", 5), (2, "a", 11), (3, "b", 8), (3, "b", 8), (3, "b", 8), (4, None, 9)]
+    events = spark.createDataFrame(sent, "seq long, source string, s long").select(
+        "seq", "source", F.timestamp_seconds("s").alias("event_ts"))
+    monkeypatch.setitem(scan.running.__kwdefaults__, "rows_per_chunk", rows_per_chunk)
+    got = with_group_watermark(events, ["a", "b"]).select("seq", "group_us").collect()
+    assert sorted(map(tuple, got)) == [(0, None), (1, None), (2, 5_000_000), (3, 5_000_000), (4, 8_000_000)]
+
+
 def test_nothing_is_removed_without_a_fault(spark, odd_dir):
     events = read_table(spark, odd_dir, "bucket_events")
     later = datetime(2030, 1, 1, tzinfo=timezone.utc)
